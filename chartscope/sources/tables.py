@@ -22,6 +22,11 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# When reading, an unquoted empty field is NULL and a quoted one ("") the empty text.
+# Spark turns every field equal to nullValue into NULL, quoted or not, so the reader's
+# nullValue is a control character that exported text does not hold.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001"}
+
 
 def read_text_table(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
@@ -38,7 +43,7 @@ def read_text_table(
         return reader.parquet(path)
     if fmt == "csv":
         return (
-            reader.options(**CSV_OPTIONS)
+            reader.options(**CSV_READ_OPTIONS)
             .option("header", "true")
             .option("multiLine", "true" if multi_line else "false")
             .option("mode", "PERMISSIVE")
