@@ -299,3 +299,95 @@ def _yearly() -> str:
 
 
 YEARLY_REGION_LONGEVITY_SQL = _yearly()
+
+
+# ---- stored and written outputs -----------------------------------------------------
+
+BUILD_FRAME_COHORT_SQL = FRAME_COHORT_SQL
+_VALID_MONTH_ROWS = (
+    f"SELECT {CHART_9}, substr(date, 1, 7) AS ym FROM <t> WHERE {iso_day('date')} IS NOT NULL"
+)
+SPLIT_CHARTS_BY_MONTH_SQL = _VALID_MONTH_ROWS.replace("<t>", "chart_rows")
+RERUN_MONTH_SPLIT_SQL = (
+    f"WITH n AS ({_VALID_MONTH_ROWS.replace('<t>', 'chart_redelivery')}), "
+    f"o AS ({_VALID_MONTH_ROWS.replace('<t>', 'chart_rows')}) "
+    "SELECT * FROM o WHERE ym NOT IN (SELECT ym FROM n) UNION ALL SELECT * FROM n"
+)
+COHORT_FROM_PARTITIONS_SQL = FRAME_COHORT_SQL.replace(
+    "FROM chart_rows)", f"FROM chart_rows WHERE {iso_day('date')} IS NOT NULL)", 1
+)
+CHARTS_CSV_ROUND_TRIP_SQL = f"SELECT {CHART_9} FROM chart_rows"
+FEATURES_CSV_ROUND_TRIP_SQL = f"SELECT {', '.join(FEATURES_24)} FROM track_features"
+RESULT_CSV_RELOAD_SQL = REGION_LONGEVITY_SQL
+QUOTED_RESULT_CSV_SQL = TRACK_CONCENTRATION_SQL
+HEADERLESS_RESULT_DIR_SQL = REGION_LONGEVITY_SQL_PROFILE_SQL
+
+
+def _complete(cols_double: list[str], cols_other: list[str]) -> str:
+    parts = [f"{c} IS NOT NULL AND NOT isnan({c})" for c in cols_double]
+    parts += [f"{c} IS NOT NULL" for c in cols_other]
+    return " AND ".join(parts)
+
+
+_R1 = (
+    f"SELECT region, avg_chart_days FROM ({REGION_LONGEVITY_SQL}) WHERE "
+    + _complete(["avg_chart_days", "avg_chart_entries"], ["region", "track_count"])
+    + " ORDER BY avg_chart_days DESC, region LIMIT <n>"
+)
+_R2_TOP = (
+    f"SELECT * FROM ({REGION_FEATURE_PROFILE_SQL}) WHERE "
+    + _complete(["dance", "energy", "tempo"], ["region", "cnt"])
+    + " ORDER BY cnt DESC, region LIMIT <n>"
+)
+
+
+def _mm(c: str) -> str:
+    return (
+        f"CASE WHEN max({c}) OVER () = min({c}) OVER () THEN NULL ELSE "
+        f"({c} - min({c}) OVER ()) / (max({c}) OVER () - min({c}) OVER ()) END"
+    )
+
+
+_R2 = (
+    f"SELECT region, {_mm('dance')} AS danceability, {_mm('energy')} AS energy, "
+    f"{_mm('tempo')} AS tempo FROM ({_R2_TOP})"
+)
+_R3 = (
+    "SELECT region, corr_dance AS Danceability, corr_energy AS Energy, corr_tempo AS Tempo, "
+    f"corr_valence AS Valence FROM ({REGION_STREAM_CORRELATION_SQL}) WHERE "
+    + _complete(["corr_dance", "corr_energy", "corr_tempo", "corr_valence"], ["region", "cnt"])
+    + " ORDER BY cnt DESC, region LIMIT <n>"
+)
+_Q4_COMPLETE = (
+    f"SELECT * FROM ({TRACK_CONCENTRATION_SQL}) WHERE "
+    + _complete(["avg_streams", "std_streams", "cv"], ["track_id", "title", "country_count"])
+)
+_R4 = (
+    f"(SELECT 'concentrated' AS type, track_id, substr(title, 1, 25) AS label, cv FROM ({_Q4_COMPLETE}) "
+    "ORDER BY cv DESC, track_id, title LIMIT <n>) UNION ALL "
+    f"(SELECT 'even' AS type, track_id, substr(title, 1, 25) AS label, cv FROM ({_Q4_COMPLETE}) "
+    "ORDER BY cv ASC, track_id, title LIMIT <n>)"
+)
+REPORT_LONGEVITY_SQL = _R1.replace("<n>", "20")
+REPORT_FEATURE_MATRIX_SQL = _R2.replace("<n>", "20")
+REPORT_CORRELATION_MATRIX_SQL = _R3.replace("<n>", "20")
+REPORT_CONCENTRATION_EXTREMES_SQL = _R4.replace("<n>", "15")
+
+RUN_FRAME_ANALYSIS_SQL = " UNION ALL ".join(
+    f"SELECT '{q}' AS result, count(*) AS row_count FROM ({sql})"
+    for q, sql in [
+        ("q1", REGION_LONGEVITY_SQL), ("q2", REGION_FEATURE_PROFILE_SQL),
+        ("q3", REGION_STREAM_CORRELATION_SQL), ("q4", TRACK_CONCENTRATION_SQL),
+    ]
+)
+RUN_CHART_STUDY_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS output, count(*) AS row_count FROM ({sql})"
+    for name, sql in [
+        ("months", f"SELECT DISTINCT ym FROM ({SPLIT_CHARTS_BY_MONTH_SQL})"),
+        ("cohort", FRAME_COHORT_SQL),
+        ("q1", REGION_LONGEVITY_SQL), ("q2", REGION_FEATURE_PROFILE_SQL),
+        ("q3", REGION_STREAM_CORRELATION_SQL), ("q4", TRACK_CONCENTRATION_SQL),
+        ("r1", REPORT_LONGEVITY_SQL), ("r2", REPORT_FEATURE_MATRIX_SQL),
+        ("r3", REPORT_CORRELATION_MATRIX_SQL), ("r4", REPORT_CONCENTRATION_EXTREMES_SQL),
+    ]
+)

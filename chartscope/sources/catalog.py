@@ -97,7 +97,7 @@ FROM `{database}`.`{CHARTS_TABLE}` c
 JOIN `{database}`.`{FEATURES_TABLE}` f ON {track} = f.id
 WHERE c.url IN (
     SELECT url FROM `{database}`.`{CHARTS_TABLE}`
-    WHERE lower(trim(region)) LIKE {_sql_str('%' + needle.lower() + '%')}
+    WHERE contains(lower(trim(region)), {_sql_str(needle.lower())})
       AND chart_date LIKE {_sql_str(y + '%')}
 )
 AND c.chart_date LIKE {_sql_str(y + '%')}

@@ -76,3 +76,14 @@ def read_csv_by_position(
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store a DataFrame as Parquet, replacing earlier output."""
     df.write.mode(mode).parquet(path)
+
+
+def read_csv_rows(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """All part files of a CSV directory as text columns named by the header."""
+    return (
+        spark.read.options(**CSV_READ_OPTIONS)
+        .option("header", "true" if header else "false")
+        .option("inferSchema", "false")
+        .option("multiLine", "true")
+        .csv(path)
+    )
