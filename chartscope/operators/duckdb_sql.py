@@ -391,3 +391,15 @@ RUN_CHART_STUDY_SQL = " UNION ALL ".join(
         ("r3", REPORT_CORRELATION_MATRIX_SQL), ("r4", REPORT_CONCENTRATION_EXTREMES_SQL),
     ]
 )
+
+EXTERNAL_CHART_TABLES_SQL = (
+    "SELECT 'charts' AS table, count(*) AS row_count FROM chart_rows "
+    "UNION ALL SELECT 'features' AS table, count(*) AS row_count FROM track_features"
+)
+RUN_SQL_ANALYSIS_SQL = " UNION ALL ".join(
+    f"SELECT '{q}' AS result, count(*) AS row_count FROM ({sql})"
+    for q, sql in [
+        ("q1", REGION_LONGEVITY_SQL_PROFILE_SQL), ("q2", REGION_FEATURE_PROFILE_SQL_PROFILE_SQL),
+        ("q3", REGION_STREAM_CORRELATION_SQL_PROFILE_SQL), ("q4", TRACK_CONCENTRATION_SQL_PROFILE_SQL),
+    ]
+)
