@@ -13,8 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The track id is the run of ASCII letters and digits right after the first
-# "/track/" of a chart URL.  Lazy ".*?" anchors the match at that first occurrence.
-TRACK_ID_PATTERN = r"(?s)^.*?/track/([A-Za-z0-9]*)"
+# "/track/" of a chart URL.  The run may be empty, so the leftmost match always
+# starts at the first "/track/" (a '+' would skip ahead to a later one).
+TRACK_ID_PATTERN = r"/track/([A-Za-z0-9]*)"
 
 # A day written exactly yyyy-MM-dd, two-digit month and day.
 ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -38,11 +39,12 @@ def track_id_from_url(url: str | Column = "url") -> Column:
 def iso_day(text: str | Column = "date") -> Column:
     """The calendar day of text written exactly yyyy-MM-dd; NULL for anything else.
 
-    The pattern check rejects time parts, other separators and one-digit fields before
-    the strict parser rejects impossible days such as 2021-02-30.
+    The pattern check rejects time parts, other separators and one-digit fields; the
+    cast of the remaining ten-character texts then rejects impossible days such as
+    2021-02-30.  A cast is several times cheaper per row than a pattern-driven parser.
     """
     t = _col(text)
-    return F.when(t.rlike(ISO_DAY_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(ISO_DAY_PATTERN), t.try_cast("date"))
 
 
 def month_of_day(text: str | Column = "date") -> Column:
