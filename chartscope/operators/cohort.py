@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartscope.functions.columns import region_matches, track_id_from_url
-from chartscope.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_side, join_bounded
+from chartscope.operators.joins import DEFAULT_BROADCAST_ROWS, join_bounded
 from chartscope.operators.prepare import (
     complete_feature_filter,
     filter_year,
@@ -114,11 +114,9 @@ def frame_cohort(
     """
     seeds = seed_tracks(charts, year, needle)
     seed_features = complete_features(features).join(seeds, "track_id", "left_semi")
-    return (
-        typed_year_rows(charts, year)
-        .join(bounded_side(seed_features, max_broadcast_rows), "track_id", "inner")
-        .select(*COHORT_COLUMNS)
-    )
+    return join_bounded(
+        typed_year_rows(charts, year), seed_features, "track_id", "inner", max_broadcast_rows
+    ).select(*COHORT_COLUMNS)
 
 
 def sql_cohort(

@@ -1,11 +1,17 @@
 """Join helpers that decide broadcast by a measured size, never by hope.
 
-The small side of the study's joins (seed tracks, the seed tracks' feature rows) is
-bounded by the number of tracks one market charts in one year, not by the size of the
-chart history.  We still measure it: the side is cached, counted, and broadcast only
-under a row limit.  Beyond the limit the join stays a shuffle join, where adaptive
-execution splits partitions of hot keys (a global hit track can hold a large share
-of all chart rows) instead of leaving them to one task.
+The small side of the study's joins (seed tracks, the seed tracks' feature rows,
+cluster labels) is bounded by the number of tracks one market charts in one year, not
+by the size of the chart history.  We still measure it: the side is cached, counted,
+and broadcast only under a row limit.
+
+Beyond the limit the join is a shuffle join, and hot keys matter: a global hit can
+hold a large share of all chart rows, which a plain hash partitioning would send to
+one task.  With adaptive execution's skew handling on (Spark's default), oversized
+partitions are split at run time and the matching side replicated.  When that is
+switched off, the join is salted instead: every large-side row gets a salt derived
+from its content, and the small side is replicated once per salt, so each hot key
+spreads over ``salts`` tasks.  Either way every row still meets every partner once.
 """
 
 from __future__ import annotations
@@ -18,19 +24,55 @@ from pyspark.sql import functions as F
 # in the tens of megabytes.
 DEFAULT_BROADCAST_ROWS = 200_000
 
+# Ways a hot key is split when the join has to be salted.
+DEFAULT_SALTS = 16
 
-def bounded_side(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``small`` wrapped in a broadcast hint when it has at most ``max_rows`` rows.
+SALT = "_salt"
+
+
+def measure_side(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Cache and count a join side; True when it has at most ``max_rows`` rows.
 
-    The side is cached first so the count and the join read it once; a lost executor
+    The side is cached so the count and the join read it once; a lost executor
     recomputes the cached blocks from lineage.
     """
     if max_rows <= 0:
-        return small
+        return small, False
     cached = small.cache()
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    return cached
+    return cached, cached.count() <= max_rows
+
+
+def bounded_side(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``small`` with a broadcast hint when its measured size allows, else unchanged."""
+    side, fits = measure_side(small, max_rows)
+    return F.broadcast(side) if fits else side
+
+
+def _adaptive_skew_handling(df: DataFrame) -> bool:
+    conf = df.sparkSession.conf
+    return (
+        conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+        and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
+    )
+
+
+def salted_join(
+    big: DataFrame, small: DataFrame, on, how: str = "inner", salts: int = DEFAULT_SALTS
+) -> DataFrame:
+    """Equi-join that spreads each key of ``big`` over ``salts`` partitions.
+
+    The salt is a hash of the whole large-side row, so it is the same on every retry;
+    the small side carries every salt value once, so each large row finds each of its
+    partners in exactly one salt bucket.
+    """
+    if how not in ("inner", "left_semi", "left_anti", "left"):
+        raise ValueError(f"salting keeps the small side on the right; {how!r} is not supported")
+    keys = [on] if isinstance(on, str) else list(on)
+    salted_big = big.withColumn(
+        SALT, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
+    )
+    spread_small = small.withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    return salted_big.join(spread_small, keys + [SALT], how).drop(SALT)
 
 
 def join_bounded(
@@ -39,6 +81,15 @@ def join_bounded(
     on,
     how: str = "inner",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
-    """Join a large side to a side whose size is checked before it is broadcast."""
-    return big.join(bounded_side(small, max_rows), on, how)
+    """Join a large side to a side whose size is checked before it is broadcast.
+
+    Too large to broadcast: a shuffle join, salted unless adaptive skew handling is on.
+    """
+    side, fits = measure_side(small, max_rows)
+    if fits:
+        return big.join(F.broadcast(side), on, how)
+    if _adaptive_skew_handling(big) or salts <= 1:
+        return big.join(side, on, how)
+    return salted_join(big, side, on, how, salts)

@@ -46,3 +46,24 @@ def test_concentration_uses_partial_aggregation(spark, small_dir):
     t = ChartTables(spark, small_dir)
     plan = _plan(M.track_concentration(C.frame_cohort(t.charts(), t.features())))
     assert plan.count("HashAggregate") >= 3
+
+
+def test_salted_join_keeps_every_pair_once(spark):
+    from chartscope.operators.joins import join_bounded, salted_join
+
+    big = spark.createDataFrame(
+        [("hot", i) for i in range(200)] + [("cold", 1), ("none", 2), (None, 3)], "k string, v int"
+    )
+    small = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("cold", "c")], "k string, w string")
+    plain = sorted(map(tuple, big.join(small, "k").collect()))
+    salted = sorted(map(tuple, salted_join(big, small, "k", "inner", salts=7).collect()))
+    assert salted == plain and len(plain) == 401
+    semi = salted_join(big, small, "k", "left_semi", salts=7)
+    assert sorted(map(tuple, semi.collect())) == sorted(map(tuple, big.join(small, "k", "left_semi").collect()))
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        joined = join_bounded(big, small, "k", "inner", max_rows=1, salts=5)
+        assert "_salt" in joined._jdf.queryExecution().analyzed().toString()
+        assert sorted(map(tuple, joined.collect())) == plain
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
