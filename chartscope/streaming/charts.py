@@ -63,24 +63,36 @@ def _run(writer, available_now: bool, timeout_s: float | None) -> StreamingQuery
     return query
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace exactly this batch's partition under ``path``."""
+def _write_batch(df: DataFrame, path: str, batch_id: int, also: tuple[str, ...] = ()) -> None:
+    """Replace exactly this batch's partition under ``path``.
+
+    ``also`` names further partition columns below the batch, for pruning on read.
+    """
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(BATCH, *also)
         .parquet(path)
     )
 
 
-def _read_state(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None):
-    """Rows of a batch-partitioned state table, optionally only of batches before ``before``."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+def _read_state(
+    spark: SparkSession, path: str, schema: T.StructType, before: int | None = None,
+    extra: tuple[T.StructField, ...] = (),
+):
+    """Rows of a batch-partitioned state table, optionally only of batches before ``before``.
+
+    A table without any batch yet reads as empty: reading it as Parquet would take the
+    batch column for a data column, and a later batch's files would not match that.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType()), *extra])
     try:
         df = spark.read.schema(full).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], full)
+    if not df.inputFiles():
+        return spark.createDataFrame([], full)
     return df.where(F.col(BATCH) < before) if before is not None else df
 
 
@@ -225,6 +237,15 @@ PENDING_SCHEMA = T.StructType(
 )
 SEED_SCHEMA = T.StructType([T.StructField("track_id", T.StringType())])
 
+# Rows waiting for their track to become a seed are stored by hash bucket of the track
+# id, so a batch that brings new seeds reads only the buckets those seeds fall in.
+PENDING_BUCKETS = 64
+BUCKET = "bucket"
+
+
+def _bucket(col: str = "track_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(PENDING_BUCKETS)).cast("int")
+
 
 def stream_frame_cohort(
     stream: DataFrame,
@@ -244,6 +265,10 @@ def stream_frame_cohort(
     track only now became a seed are emitted too; the batch's rows of tracks that are
     not seeds yet (and have complete features, so they could ever join) are kept.
     Every emitted row is joined to the complete feature rows of its track.
+
+    Kept rows are read back only from the hash buckets of the batch's new seeds (a
+    bounded list of at most PENDING_BUCKETS numbers), and not at all when the batch
+    brings no new seed.
     """
     spark = stream.sparkSession
     feats = complete_features(features)
@@ -262,18 +287,29 @@ def stream_frame_cohort(
                 rows.where(region_matches(needle)).select("track_id").distinct()
                 .join(prior, "track_id", "left_anti")
             )
-            seeds_now = prior.unionByName(fresh)
-            kept = _read_state(spark, pending_dir, PENDING_SCHEMA, before=batch_id).drop(BATCH)
-            emitted = rows.join(seeds_now, "track_id", "left_semi").unionByName(
-                kept.join(fresh, "track_id", "left_semi")
-            )
+            fresh = fresh.withColumn(BUCKET, _bucket()).persist()
+            buckets = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+            fresh_ids = fresh.select("track_id")
+            seeds_now = prior.unionByName(fresh_ids)
+            emitted = rows.join(seeds_now, "track_id", "left_semi")
+            if buckets:
+                kept = (
+                    _read_state(spark, pending_dir, PENDING_SCHEMA, before=batch_id,
+                                extra=(T.StructField(BUCKET, T.IntegerType()),))
+                    .where(F.col(BUCKET).isin(buckets))
+                    .drop(BATCH, BUCKET)
+                )
+                emitted = emitted.unionByName(kept.join(fresh_ids, "track_id", "left_semi"))
             cohort = emitted.join(feats_side, "track_id", "inner").select(*COHORT_COLUMNS)
-            waiting = rows.join(seeds_now, "track_id", "left_anti").join(
-                ids_side, "track_id", "left_semi"
+            waiting = (
+                rows.join(seeds_now, "track_id", "left_anti")
+                .join(ids_side, "track_id", "left_semi")
+                .withColumn(BUCKET, _bucket())
             )
-            _write_batch(fresh, seeds_dir, batch_id)
-            _write_batch(waiting, pending_dir, batch_id)
+            _write_batch(fresh_ids, seeds_dir, batch_id)
+            _write_batch(waiting, pending_dir, batch_id, also=(BUCKET,))
             _write_batch(cohort, out_dir, batch_id)
+            fresh.unpersist()
         finally:
             rows.unpersist()
 
