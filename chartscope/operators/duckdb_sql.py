@@ -403,3 +403,27 @@ RUN_SQL_ANALYSIS_SQL = " UNION ALL ".join(
         ("q3", REGION_STREAM_CORRELATION_SQL_PROFILE_SQL), ("q4", TRACK_CONCENTRATION_SQL_PROFILE_SQL),
     ]
 )
+
+REGION_LONGEVITY_BY_CHART_SQL = (
+    f"WITH {frame_cohort_ctes()} SELECT chart, region, avg(chart_days) AS avg_chart_days, "
+    "avg(chart_entries) AS avg_chart_entries, count(*) AS track_count FROM ("
+    "SELECT track_id, title, region, chart, datediff('day', min(date), max(date)) AS chart_days, "
+    "count(*) AS chart_entries FROM cohort GROUP BY ALL HAVING count(*) > 1) GROUP BY chart, region"
+)
+REGION_LONGEVITY_BY_MARKET_KEY_SQL = (
+    f"WITH {frame_cohort_ctes()} SELECT region_key, avg(chart_days) AS avg_chart_days, "
+    "avg(chart_entries) AS avg_chart_entries, count(*) AS track_count FROM ("
+    "SELECT track_id, title, lower(trim(region)) AS region_key, "
+    "datediff('day', min(date), max(date)) AS chart_days, count(*) AS chart_entries "
+    "FROM cohort GROUP BY ALL HAVING count(*) > 1) GROUP BY region_key"
+)
+MONTHLY_REGION_STREAMS_SQL = (
+    f"WITH {frame_cohort_ctes()} SELECT region, strftime(date, '%Y-%m') AS ym, "
+    "count(*) AS chart_rows, count(streams) AS stream_rows, sum(streams)::BIGINT AS total_streams, "
+    "avg(streams) AS avg_streams FROM cohort WHERE date IS NOT NULL GROUP BY ALL"
+)
+SEED_TRACK_REACH_SQL = (
+    f"WITH {frame_cohort_ctes()} SELECT track_id, count(DISTINCT region) AS regions, "
+    "count(*) AS chart_rows, min(date) AS first_day, max(date) AS last_day, "
+    "sum(streams)::BIGINT AS total_streams FROM cohort GROUP BY track_id"
+)

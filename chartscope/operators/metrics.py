@@ -211,3 +211,72 @@ def yearly_region_longevity(
         )
         .orderBy("year", F.desc_nulls_last("avg_chart_days"), F.asc_nulls_last("region"))
     )
+
+
+def region_longevity_by_chart(cohort: DataFrame) -> DataFrame:
+    """Longevity per (chart, region), with spans taken within one chart type.
+
+    The study's longevity mixes the daily top list and the viral list in one span; this
+    keeps them apart, so a track's days on each chart are measured on their own.
+    """
+    spans = track_chart_span(cohort, ["track_id", "title", "region", "chart"])
+    return (
+        spans.groupBy("chart", "region")
+        .agg(
+            F.avg("chart_days").alias("avg_chart_days"),
+            F.avg("chart_entries").alias("avg_chart_entries"),
+            F.count(F.lit(1)).alias("track_count"),
+        )
+        .orderBy(F.asc_nulls_last("chart"), F.desc_nulls_last("avg_chart_days"),
+                 F.asc_nulls_last("region"))
+    )
+
+
+def region_longevity_by_market_key(cohort: DataFrame) -> DataFrame:
+    """Longevity per normalised market name, so spelling variants form one market.
+
+    Groups are (track_id, title, market key); the key is the trimmed, lower-cased text.
+    """
+    from chartscope.functions.columns import region_key
+
+    keyed = cohort.withColumn("region_key", region_key("region"))
+    spans = track_chart_span(keyed, ["track_id", "title", "region_key"])
+    return (
+        spans.groupBy("region_key")
+        .agg(
+            F.avg("chart_days").alias("avg_chart_days"),
+            F.avg("chart_entries").alias("avg_chart_entries"),
+            F.count(F.lit(1)).alias("track_count"),
+        )
+        .orderBy(F.desc_nulls_last("avg_chart_days"), F.asc_nulls_last("region_key"))
+    )
+
+
+def monthly_region_streams(cohort: DataFrame) -> DataFrame:
+    """Per region and month of the cohort's dated rows: rows, rows with streams, total and mean."""
+    dated = cohort.where(F.col("date").isNotNull()).withColumn("ym", F.date_format("date", "yyyy-MM"))
+    return (
+        dated.groupBy("region", "ym")
+        .agg(
+            F.count(F.lit(1)).alias("chart_rows"),
+            F.count("streams").alias("stream_rows"),
+            F.sum("streams").alias("total_streams"),
+            F.avg("streams").alias("avg_streams"),
+        )
+        .orderBy(F.asc_nulls_last("region"), "ym")
+    )
+
+
+def seed_track_reach(cohort: DataFrame) -> DataFrame:
+    """Per cohort track: regions it charted in, rows, first and last day, total streams."""
+    return (
+        cohort.groupBy("track_id")
+        .agg(
+            F.countDistinct("region").alias("regions"),
+            F.count(F.lit(1)).alias("chart_rows"),
+            F.min("date").alias("first_day"),
+            F.max("date").alias("last_day"),
+            F.sum("streams").alias("total_streams"),
+        )
+        .orderBy(F.desc("regions"), F.asc_nulls_last("track_id"))
+    )

@@ -494,3 +494,25 @@ def approx_region_stream_quantiles(spark, tables_dir, year=YEAR, needle=NEEDLE)
     from chartscope.operators.approx import approx_region_stream_quantiles as estimate
 
     return estimate(frame_cohort_of(spark, tables_dir, year, needle))
+
+
+# ---- further measures of the study's domain ---------------------------------------
+
+def region_longevity_by_chart(spark, tables_dir, year=YEAR, needle=NEEDLE) -> DataFrame:
+    """Longevity per chart type and region."""
+    return M.region_longevity_by_chart(frame_cohort_of(spark, tables_dir, year, needle))
+
+
+def region_longevity_by_market_key(spark, tables_dir, year=YEAR, needle=NEEDLE) -> DataFrame:
+    """Longevity per normalised market name."""
+    return M.region_longevity_by_market_key(frame_cohort_of(spark, tables_dir, year, needle))
+
+
+def monthly_region_streams(spark, tables_dir, year=YEAR, needle=NEEDLE) -> DataFrame:
+    """Cohort rows and streams per region and month."""
+    return M.monthly_region_streams(frame_cohort_of(spark, tables_dir, year, needle))
+
+
+def seed_track_reach(spark, tables_dir, year=YEAR, needle=NEEDLE) -> DataFrame:
+    """Reach of each cohort track across regions and days."""
+    return M.seed_track_reach(frame_cohort_of(spark, tables_dir, year, needle))

@@ -60,6 +60,10 @@ CASES = {
     "report_feature_matrix": (jobs.report_feature_matrix, S.REPORT_FEATURE_MATRIX_SQL),
     "report_correlation_matrix": (jobs.report_correlation_matrix, S.REPORT_CORRELATION_MATRIX_SQL),
     "report_concentration_extremes": (jobs.report_concentration_extremes, S.REPORT_CONCENTRATION_EXTREMES_SQL),
+    "region_longevity_by_chart": (jobs.region_longevity_by_chart, S.REGION_LONGEVITY_BY_CHART_SQL),
+    "region_longevity_by_market_key": (jobs.region_longevity_by_market_key, S.REGION_LONGEVITY_BY_MARKET_KEY_SQL),
+    "monthly_region_streams": (jobs.monthly_region_streams, S.MONTHLY_REGION_STREAMS_SQL),
+    "seed_track_reach": (jobs.seed_track_reach, S.SEED_TRACK_REACH_SQL),
 }
 
 # Multi-step jobs that write several outputs run on the regular sample only.
