@@ -341,8 +341,10 @@ def charts_csv_round_trip(spark, tables_dir, out_dir=None) -> DataFrame:
     from chartscope.sources.files import write_csv
     from chartscope.sources.tables import read_chart_rows
 
+    from chartscope.sources.files import spread_for_write
+
     path = _fresh(spark, "charts-csv", out_dir)
-    write_csv(_t(spark, tables_dir).charts(), path)
+    write_csv(spread_for_write(_t(spark, tables_dir).charts(), 4), path)
     return read_chart_rows(spark, path, fmt="csv", multi_line=True)
 
 
@@ -351,8 +353,10 @@ def features_csv_round_trip(spark, tables_dir, out_dir=None) -> DataFrame:
     from chartscope.sources.files import write_csv
     from chartscope.sources.tables import read_track_features
 
+    from chartscope.sources.files import spread_for_write
+
     path = _fresh(spark, "features-csv", out_dir)
-    write_csv(_t(spark, tables_dir).features(), path)
+    write_csv(spread_for_write(_t(spark, tables_dir).features(), 2), path)
     return read_track_features(spark, path, fmt="csv", multi_line=True)
 
 
@@ -361,8 +365,10 @@ def result_csv_reload(spark, tables_dir, year=YEAR, needle=NEEDLE, out_dir=None)
     from chartscope.plans import study
     from chartscope.sources.files import write_csv
 
+    from chartscope.sources.files import spread_for_write
+
     path = _fresh(spark, "q1-csv", out_dir)
-    write_csv(region_longevity(spark, tables_dir, year, needle), path)
+    write_csv(spread_for_write(region_longevity(spark, tables_dir, year, needle), 3), path)
     return study.read_result(spark, path, "region_longevity")
 
 

@@ -25,6 +25,17 @@ WRITE_CSV_OPTIONS = {
 }
 
 
+def spread_for_write(df: DataFrame, min_files: int) -> DataFrame:
+    """Make sure a write produces at least ``min_files`` part files.
+
+    Only a DataFrame with fewer partitions is redistributed (round robin); a large
+    input, already split into many partitions, is written as it is, without a shuffle.
+    """
+    if df.rdd.getNumPartitions() >= min_files:
+        return df
+    return df.repartition(min_files)
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite",
               partitions: int | None = None) -> None:
     """Write a DataFrame as quoted CSV part files, replacing earlier output.
