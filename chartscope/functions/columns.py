@@ -60,8 +60,8 @@ def integer_part(text: str | Column, type_name: str = "bigint") -> Column:
     Going through the text keeps counts written by float-minded exporters (123.0)
     instead of silently nulling them, and never rounds.
     """
-    digits = F.regexp_extract(F.trim(_col(text)), INTEGER_PART_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast(type_name))
+    t = F.trim(_col(text))
+    return F.when(t.rlike(INTEGER_PART_PATTERN), F.substring_index(t, ".", 1).try_cast(type_name))
 
 
 def lenient_double(text: str | Column) -> Column:

@@ -68,12 +68,14 @@ def register_chart_tables(
 
 
 def _iso_day(c: str) -> str:
-    return f"CASE WHEN {c} RLIKE {_sql_str(ISO_DAY_PATTERN)} THEN try_to_date({c}, 'yyyy-MM-dd') END"
+    return f"CASE WHEN {c} RLIKE {_sql_str(ISO_DAY_PATTERN)} THEN try_cast({c} AS DATE) END"
 
 
 def _integer(c: str, t: str) -> str:
-    digits = f"regexp_extract(trim({c}), {_sql_str(INTEGER_PART_PATTERN)}, 1)"
-    return f"CASE WHEN {digits} <> '' THEN try_cast({digits} AS {t}) END"
+    return (
+        f"CASE WHEN trim({c}) RLIKE {_sql_str(INTEGER_PART_PATTERN)} "
+        f"THEN try_cast(substring_index(trim({c}), '.', 1) AS {t}) END"
+    )
 
 
 def _double(c: str) -> str:
