@@ -1,4 +1,4 @@
-"""Reference SQL, for DuckDB, stating what each exact query returns.
+"""Expected results, as DuckDB SQL, of each query that has one exact answer.
 
 Each constant is a complete statement over the raw tables registered as views under
 their own names (chart_rows, track_features, chart_redelivery, style_names).  They

@@ -82,10 +82,10 @@ def _check(spark, tables_dir, name):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, small_dir, name):
+def test_matches_duckdb_statement(spark, small_dir, name):
     _check(spark, small_dir, name)
 
 
 @pytest.mark.parametrize("name", sorted(set(CASES) - SLOW))
-def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
+def test_matches_duckdb_statement_on_odd_tables(spark, odd_dir, name):
     _check(spark, odd_dir, name)

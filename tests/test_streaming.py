@@ -37,15 +37,15 @@ def _all_rows(spark):
     return spark.createDataFrame([r for d in DELIVERIES for r in d], CHART_SCHEMA)
 
 
-def _run_in_rounds(spark, scratch_dir, start):
+def _run_per_delivery(spark, scratch_dir, start):
     source = f"{scratch_dir}/source"
-    for rows in DELIVERIES:  # each round: new files arrive, the job restarts from its checkpoint
+    for rows in DELIVERIES:  # per delivery: new files arrive, the job restarts from its checkpoint
         _deliver(spark, source, rows)
         start(S.read_chart_stream(spark, source))
 
 
 def test_stream_month_split_matches_batch(spark, scratch_dir):
-    _run_in_rounds(spark, scratch_dir, lambda s: S.stream_month_split(
+    _run_per_delivery(spark, scratch_dir, lambda s: S.stream_month_split(
         s, f"{scratch_dir}/months", f"{scratch_dir}/ck"))
     got = S.read_streamed_months(spark, f"{scratch_dir}/months").collect()
     want = month_rows(_all_rows(spark)).collect()
@@ -53,7 +53,7 @@ def test_stream_month_split_matches_batch(spark, scratch_dir):
 
 
 def test_stream_rows_per_month_counts_late_rows(spark, scratch_dir):
-    _run_in_rounds(spark, scratch_dir, lambda s: S.stream_rows_per_month(
+    _run_per_delivery(spark, scratch_dir, lambda s: S.stream_rows_per_month(
         s, f"{scratch_dir}/counts", f"{scratch_dir}/ck"))
     got = {r["ym"]: r["row_count"] for r in S.latest_month_counts(spark, f"{scratch_dir}/counts").collect()}
     want = {r["ym"]: r["row_count"] for r in Q.rows_per_month(_all_rows(spark)).collect()}
@@ -62,7 +62,7 @@ def test_stream_rows_per_month_counts_late_rows(spark, scratch_dir):
 
 def test_stream_frame_cohort_admits_rows_of_later_seeds(spark, scratch_dir):
     features = golden.track_features(spark)
-    _run_in_rounds(spark, scratch_dir, lambda s: S.stream_frame_cohort(
+    _run_per_delivery(spark, scratch_dir, lambda s: S.stream_frame_cohort(
         s, features, f"{scratch_dir}/state", f"{scratch_dir}/ck"))
     got = S.read_streamed_cohort(spark, f"{scratch_dir}/state")
     want = C.frame_cohort(_all_rows(spark), features, 2021, "korea")
@@ -74,7 +74,7 @@ def test_stream_frame_cohort_admits_rows_of_later_seeds(spark, scratch_dir):
 
 def test_stream_region_longevity_matches_batch(spark, scratch_dir):
     features = golden.track_features(spark)
-    _run_in_rounds(spark, scratch_dir, lambda s: S.stream_chart_spans(
+    _run_per_delivery(spark, scratch_dir, lambda s: S.stream_chart_spans(
         s, f"{scratch_dir}/spans", f"{scratch_dir}/ck"))
     got = S.longevity_from_chart_spans(spark, f"{scratch_dir}/spans", features)
     want = M.region_longevity(C.frame_cohort(_all_rows(spark), features, 2021, "korea"))
