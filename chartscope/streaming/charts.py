@@ -96,6 +96,70 @@ def _read_state(
     return df.where(F.col(BATCH) < before) if before is not None else df
 
 
+# ---- update logs with periodic snapshots --------------------------------------------
+
+SNAPSHOT = "upto"
+
+# Every this many batches an update log also writes a snapshot of its current state,
+# so readers combine one snapshot with the few update batches after it instead of
+# every batch since the start.  Older files are kept; nothing is deleted.
+SNAPSHOT_EVERY = 50
+
+
+def _snapshot_dir(log_dir: str) -> str:
+    return f"{log_dir.rstrip('/')}_snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, log_dir: str, schema: T.StructType, before: int | None):
+    """The newest snapshot taken before batch ``before``, and the batch it covers."""
+    full = T.StructType(list(schema.fields) + [T.StructField(SNAPSHOT, T.LongType())])
+    try:
+        snaps = spark.read.schema(full).parquet(_snapshot_dir(log_dir))
+    except AnalysisException:
+        return None, -1
+    taken = sorted({
+        int(part.split("=", 1)[1])
+        for f in snaps.inputFiles()
+        for part in f.split("/")
+        if part.startswith(f"{SNAPSHOT}=")
+    })
+    taken = [b for b in taken if before is None or b < before]
+    if not taken:
+        return None, -1
+    upto = taken[-1]
+    return snaps.where(F.col(SNAPSHOT) == upto).drop(SNAPSHOT), upto
+
+
+def current_state(
+    spark: SparkSession, log_dir: str, schema: T.StructType, keys: list[str],
+    before: int | None = None,
+) -> DataFrame:
+    """Latest value of every key in an update log: newest snapshot plus later updates."""
+    values = [f for f in schema.fieldNames() if f not in keys]
+    base, upto = _newest_snapshot(spark, log_dir, schema, before)
+    updates = _read_state(spark, log_dir, schema, before=before).where(F.col(BATCH) > upto)
+    if base is not None:
+        updates = base.withColumn(BATCH, F.lit(upto).cast("bigint")).unionByName(updates)
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def _record_updates(batch: DataFrame, log_dir: str, schema: T.StructType, keys: list[str],
+                    batch_id: int) -> None:
+    """Write a batch's changed keys; every SNAPSHOT_EVERY batches also a snapshot."""
+    spark = batch.sparkSession
+    _write_batch(batch.select(*schema.fieldNames()), log_dir, batch_id)
+    if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+        state = current_state(spark, log_dir, schema, keys, before=batch_id + 1)
+        (
+            state.withColumn(SNAPSHOT, F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(SNAPSHOT)
+            .parquet(_snapshot_dir(log_dir))
+        )
+
+
 # ---- month split ------------------------------------------------------------------
 
 def stream_month_split(
@@ -134,7 +198,7 @@ def stream_rows_per_month(
     counts = with_month(stream.select("date")).groupBy("ym").agg(F.count(F.lit(1)).alias("row_count"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select("ym", "row_count"), counts_dir, batch_id)
+        _record_updates(batch, counts_dir, MONTH_COUNT_SCHEMA, ["ym"], batch_id)
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -146,12 +210,7 @@ def stream_rows_per_month(
 
 def latest_month_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     """Current count of every month: its value from the latest batch that changed it."""
-    state = _read_state(spark, counts_dir, MONTH_COUNT_SCHEMA)
-    return (
-        state.groupBy("ym")
-        .agg(F.max_by("row_count", BATCH).alias("row_count"))
-        .orderBy("ym")
-    )
+    return current_state(spark, counts_dir, MONTH_COUNT_SCHEMA, ["ym"]).orderBy("ym")
 
 
 # ---- running chart spans and region longevity --------------------------------------
@@ -164,6 +223,7 @@ SPAN_SCHEMA = T.StructType([
     T.StructField("last_day", T.DateType()),
     T.StructField("rows", T.LongType()),
 ])
+SPAN_KEYS = ["track_id", "title", "region"]
 
 
 def stream_chart_spans(
@@ -186,7 +246,7 @@ def stream_chart_spans(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select(*SPAN_SCHEMA.fieldNames()), spans_dir, batch_id)
+        _record_updates(batch, spans_dir, SPAN_SCHEMA, SPAN_KEYS, batch_id)
 
     writer = (
         spans.writeStream.outputMode("update")
@@ -205,11 +265,8 @@ def longevity_from_chart_spans(
     of its chart rows appears once per complete feature row, which multiplies its
     row counts but not its spans.
     """
-    state = _read_state(spark, spans_dir, SPAN_SCHEMA)
-    keys = ["track_id", "title", "region"]
-    current = state.groupBy(*keys).agg(
-        F.max_by(F.struct("first_day", "last_day", "rows"), BATCH).alias("s")
-    ).select(*keys, "s.first_day", "s.last_day", "s.rows")
+    keys = SPAN_KEYS
+    current = current_state(spark, spans_dir, SPAN_SCHEMA, keys)
     seeds = current.where(region_matches(needle)).select("track_id").distinct()
     multiplicity = complete_features(features).groupBy("track_id").agg(
         F.count(F.lit(1)).alias("copies")

@@ -92,3 +92,14 @@ def test_replayed_batch_is_idempotent(spark, scratch_dir):
                               f"{scratch_dir}/state", f"{scratch_dir}/ck")
     got = S.read_streamed_cohort(spark, f"{scratch_dir}/state").count()
     assert got == C.frame_cohort(_all_rows(spark), features, 2021, "korea").count()
+
+
+def test_snapshots_give_the_same_state(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(S, "SNAPSHOT_EVERY", 2)
+    _run_per_delivery(spark, scratch_dir, lambda s: S.stream_rows_per_month(
+        s, f"{scratch_dir}/counts", f"{scratch_dir}/ck"))
+    import glob
+
+    assert glob.glob(f"{scratch_dir}/counts_snapshots/upto=1/*.parquet")
+    got = {r["ym"]: r["row_count"] for r in S.latest_month_counts(spark, f"{scratch_dir}/counts").collect()}
+    assert got == {"2017-05": 1, "2021-01": 2, "2021-03": 6}
