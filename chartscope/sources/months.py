@@ -27,10 +27,20 @@ def month_rows(charts: DataFrame) -> DataFrame:
 
 
 def write_months(charts: DataFrame, dataset_dir: str, fmt: str = "parquet",
-                 max_records_per_file: int = 5_000_000) -> None:
-    """Split raw chart rows into the month dataset, replacing only the months present."""
+                 max_records_per_file: int = 5_000_000, spread_per_month: int = 0) -> None:
+    """Split raw chart rows into the month dataset, replacing only the months present.
+
+    Input in roughly date order needs no shuffle: each task holds one or two months.
+    For input in no particular order, ``spread_per_month`` > 0 first shuffles rows by
+    (month, content hash modulo that number), so each month is written by that many
+    tasks and each task writes few months, instead of every task writing every month.
+    """
+    rows = month_rows(charts)
+    if spread_per_month > 0:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(spread_per_month))
+        rows = rows.repartition(F.col("ym"), salt)
     writer = (
-        month_rows(charts)
+        rows
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)

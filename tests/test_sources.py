@@ -117,3 +117,12 @@ def test_cohort_build_reports_sizes(spark, small_dir, scratch_dir):
     built = study.build_frame_cohort(spark, t.charts(), t.features(), f"{scratch_dir}/cohort")
     assert built.cohort_rows == study.read_cohort(spark, built.path).count()
     assert built.seed_tracks > 0
+
+
+def test_spread_month_write_gives_same_dataset(spark, small_dir, scratch_dir):
+    charts = read_chart_rows(spark, f"{small_dir}/chart_rows.parquet")
+    write_months(charts, f"{scratch_dir}/a")
+    write_months(charts, f"{scratch_dir}/b", spread_per_month=3)
+    a = read_months(spark, f"{scratch_dir}/a")
+    b = read_months(spark, f"{scratch_dir}/b")
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
