@@ -9,13 +9,25 @@ Parameters default to the study's settings: year 2021 and the market needle 'kor
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from chartscope.operators import approx as A
+from chartscope.operators import clustering as K
 from chartscope.operators import cohort as C
 from chartscope.operators import metrics as M
 from chartscope.operators import prepare as P
 from chartscope.operators import quality as Q
-from chartscope.sources.tables import ChartTables
+from chartscope.operators import reports as R
+from chartscope.plans import study
+from chartscope.sources import months
+from chartscope.sources.files import spread_for_write, write_csv
+from chartscope.sources.schemas import CHART_COLUMNS
+from chartscope.sources.tables import ChartTables, read_chart_rows, read_track_features
+from chartscope.sources.workspace import fresh_dir
+
+log = logging.getLogger("chartscope")
 
 YEAR = 2021
 NEEDLE = "korea"
@@ -233,8 +245,6 @@ def yearly_region_longevity(
 # ---- stored cohort, month dataset and written results -----------------------------
 
 def _fresh(spark, purpose, out_dir):
-    from chartscope.sources.workspace import fresh_dir
-
     return out_dir or fresh_dir(spark, purpose)
 
 
@@ -243,26 +253,18 @@ def build_frame_cohort(spark, tables_dir, year=YEAR, needle=NEEDLE, out_dir=None
 
     The seed track and cohort row counts are logged, as the build reports them.
     """
-    import logging
-
-    from chartscope.plans import study
-
     t = _t(spark, tables_dir)
     path = _fresh(spark, "cohort", out_dir)
     built = study.build_frame_cohort(spark, t.charts(), t.features(), path, year, needle)
-    logging.getLogger("chartscope").info(
-        "seed tracks: %d, cohort rows: %d", built.seed_tracks, built.cohort_rows
-    )
+    log.info("seed tracks: %d, cohort rows: %d", built.seed_tracks, built.cohort_rows)
     return study.read_cohort(spark, built.path)
 
 
 def split_charts_by_month(spark, tables_dir, out_dir=None) -> DataFrame:
     """Write the month-partitioned chart dataset and return it read back."""
-    from chartscope.sources.months import read_months, write_months
-
     path = _fresh(spark, "months", out_dir)
-    write_months(_t(spark, tables_dir).charts(), path)
-    return read_months(spark, path)
+    months.write_months(_t(spark, tables_dir).charts(), path)
+    return months.read_months(spark, path)
 
 
 def rerun_month_split(spark, tables_dir, out_dir=None) -> DataFrame:
@@ -270,31 +272,24 @@ def rerun_month_split(spark, tables_dir, out_dir=None) -> DataFrame:
 
     Months the redelivery holds are replaced whole; all other months keep their files.
     """
-    from chartscope.sources.months import read_months, write_months
-
     t = _t(spark, tables_dir)
     path = _fresh(spark, "months", out_dir)
-    write_months(t.charts(), path)
-    write_months(t.redelivery(), path)
-    return read_months(spark, path)
+    months.write_months(t.charts(), path)
+    months.write_months(t.redelivery(), path)
+    return months.read_months(spark, path)
 
 
 def cohort_from_partitions(spark, tables_dir, year=YEAR, needle=NEEDLE, out_dir=None) -> DataFrame:
     """Frame cohort built from the month dataset, reading only the year's partitions."""
-    from chartscope.sources.months import months_of_year, read_months, write_months
-    from chartscope.sources.schemas import CHART_COLUMNS
-
     t = _t(spark, tables_dir)
     path = _fresh(spark, "months", out_dir)
-    write_months(t.charts(), path)
-    year_rows = months_of_year(read_months(spark, path), year).select(*CHART_COLUMNS)
+    months.write_months(t.charts(), path)
+    year_rows = months.months_of_year(months.read_months(spark, path), year).select(*CHART_COLUMNS)
     return C.frame_cohort(year_rows, t.features(), year, needle)
 
 
 def run_frame_analysis(spark, tables_dir, year=YEAR, needle=NEEDLE, out_dir=None) -> DataFrame:
     """Store the cohort, then write q1-q4 as CSV with headers; (result, row_count)."""
-    from chartscope.plans import study
-
     t = _t(spark, tables_dir)
     base = _fresh(spark, "frame-analysis", out_dir)
     built = study.build_frame_cohort(spark, t.charts(), t.features(), f"{base}/cohort", year, needle)
@@ -303,8 +298,6 @@ def run_frame_analysis(spark, tables_dir, year=YEAR, needle=NEEDLE, out_dir=None
 
 def run_style_clustering(spark, tables_dir, year=YEAR, needle=NEEDLE, k=4, out_dir=None) -> DataFrame:
     """Store the cohort, cluster its tracks, write the clustering CSVs; the summary."""
-    from chartscope.plans import study
-
     t = _t(spark, tables_dir)
     base = _fresh(spark, "clustering", out_dir)
     built = study.build_frame_cohort(spark, t.charts(), t.features(), f"{base}/cohort", year, needle)
@@ -313,8 +306,6 @@ def run_style_clustering(spark, tables_dir, year=YEAR, needle=NEEDLE, k=4, out_d
 
 def build_report_tables(spark, tables_dir, year=YEAR, needle=NEEDLE, out_dir=None) -> DataFrame:
     """Cohort, results and clustering written first; then the five report tables."""
-    from chartscope.plans import study
-
     t = _t(spark, tables_dir)
     base = _fresh(spark, "reports", out_dir)
     built = study.build_frame_cohort(spark, t.charts(), t.features(), f"{base}/cohort", year, needle)
@@ -327,8 +318,6 @@ def build_report_tables(spark, tables_dir, year=YEAR, needle=NEEDLE, out_dir=Non
 
 def run_chart_study(spark, tables_dir, year=YEAR, needle=NEEDLE, k=4, out_dir=None) -> DataFrame:
     """The whole study, raw tables to report tables; (output, row_count) per output."""
-    from chartscope.plans import study
-
     t = _t(spark, tables_dir)
     base = _fresh(spark, "study", out_dir)
     return study.run_chart_study(
@@ -337,12 +326,7 @@ def run_chart_study(spark, tables_dir, year=YEAR, needle=NEEDLE, k=4, out_dir=No
 
 
 def charts_csv_round_trip(spark, tables_dir, out_dir=None) -> DataFrame:
-    """Chart rows written as quoted CSV with headers and read back by declared schema."""
-    from chartscope.sources.files import write_csv
-    from chartscope.sources.tables import read_chart_rows
-
-    from chartscope.sources.files import spread_for_write
-
+    """Chart rows written as quoted CSV (several part files) and read back by declared schema."""
     path = _fresh(spark, "charts-csv", out_dir)
     write_csv(spread_for_write(_t(spark, tables_dir).charts(), 4), path)
     return read_chart_rows(spark, path, fmt="csv", multi_line=True)
@@ -350,11 +334,6 @@ def charts_csv_round_trip(spark, tables_dir, out_dir=None) -> DataFrame:
 
 def features_csv_round_trip(spark, tables_dir, out_dir=None) -> DataFrame:
     """Feature rows written as quoted CSV with a header and read back by declared schema."""
-    from chartscope.sources.files import write_csv
-    from chartscope.sources.tables import read_track_features
-
-    from chartscope.sources.files import spread_for_write
-
     path = _fresh(spark, "features-csv", out_dir)
     write_csv(spread_for_write(_t(spark, tables_dir).features(), 2), path)
     return read_track_features(spark, path, fmt="csv", multi_line=True)
@@ -362,11 +341,6 @@ def features_csv_round_trip(spark, tables_dir, out_dir=None) -> DataFrame:
 
 def result_csv_reload(spark, tables_dir, year=YEAR, needle=NEEDLE, out_dir=None) -> DataFrame:
     """Region longevity written as CSV part files, read back together by position."""
-    from chartscope.plans import study
-    from chartscope.sources.files import write_csv
-
-    from chartscope.sources.files import spread_for_write
-
     path = _fresh(spark, "q1-csv", out_dir)
     write_csv(spread_for_write(region_longevity(spark, tables_dir, year, needle), 3), path)
     return study.read_result(spark, path, "region_longevity")
@@ -374,9 +348,6 @@ def result_csv_reload(spark, tables_dir, year=YEAR, needle=NEEDLE, out_dir=None)
 
 def quoted_result_csv(spark, tables_dir, year=YEAR, needle=NEEDLE, out_dir=None) -> DataFrame:
     """Track concentration written as quoted CSV with a header and read back by header."""
-    from chartscope.plans import study
-    from chartscope.sources.files import write_csv
-
     path = _fresh(spark, "q4-csv", out_dir)
     write_csv(track_concentration(spark, tables_dir, year, needle), path)
     return study.read_result(spark, path, "track_concentration")
@@ -384,9 +355,6 @@ def quoted_result_csv(spark, tables_dir, year=YEAR, needle=NEEDLE, out_dir=None)
 
 def headerless_result_dir(spark, tables_dir, year=YEAR, needle=NEEDLE, out_dir=None) -> DataFrame:
     """Catalog-profile longevity written without a header and read back by position."""
-    from chartscope.plans import study
-    from chartscope.sources.files import write_csv
-
     path = _fresh(spark, "q1-lines", out_dir)
     write_csv(region_longevity_sql(spark, tables_dir, year, needle), path, header=False)
     return study.read_result(spark, path, "region_longevity", header=False)
@@ -396,23 +364,16 @@ def headerless_result_dir(spark, tables_dir, year=YEAR, needle=NEEDLE, out_dir=N
 
 def one_row_per_track(spark, tables_dir, year=YEAR, needle=NEEDLE) -> DataFrame:
     """One whole cohort row per track, the clustering input."""
-    from chartscope.operators.clustering import one_row_per_track as pick
-
-    return pick(frame_cohort_of(spark, tables_dir, year, needle))
+    return K.one_row_per_track(frame_cohort_of(spark, tables_dir, year, needle))
 
 
 def scaled_style_features(spark, tables_dir, year=YEAR, needle=NEEDLE) -> DataFrame:
     """The five style features per track, unscaled and scaled by sample deviation."""
-    from chartscope.operators.clustering import one_row_per_track as pick
-    from chartscope.operators.clustering import scaled_style_features as scale
-
-    return scale(pick(frame_cohort_of(spark, tables_dir, year, needle)))
+    return K.scaled_style_features(K.one_row_per_track(frame_cohort_of(spark, tables_dir, year, needle)))
 
 
-def _clusters(spark, tables_dir, year, needle, k):
-    from chartscope.operators.clustering import fit_style_clusters
-
-    return fit_style_clusters(frame_cohort_of(spark, tables_dir, year, needle), k=k)
+def _clusters(spark, tables_dir, year, needle, k) -> K.StyleClusters:
+    return K.fit_style_clusters(frame_cohort_of(spark, tables_dir, year, needle), k=k)
 
 
 def fit_style_centroids(spark, tables_dir, year=YEAR, needle=NEEDLE, k=4) -> DataFrame:
@@ -427,79 +388,60 @@ def assign_style_clusters(spark, tables_dir, year=YEAR, needle=NEEDLE, k=4) -> D
 
 def cluster_summary(spark, tables_dir, year=YEAR, needle=NEEDLE, k=4) -> DataFrame:
     """Mean unscaled features and track count per style cluster."""
-    from chartscope.operators.clustering import cluster_summary as summarise
-
-    return summarise(_clusters(spark, tables_dir, year, needle, k).assigned)
+    return K.cluster_summary(_clusters(spark, tables_dir, year, needle, k).assigned)
 
 
 def cluster_region_streams(spark, tables_dir, year=YEAR, needle=NEEDLE, k=4) -> DataFrame:
     """Stream totals per cluster and region over each track's kept row."""
-    from chartscope.operators.clustering import cluster_region_streams as totals
-
-    return totals(_clusters(spark, tables_dir, year, needle, k).assigned)
+    return K.cluster_region_streams(_clusters(spark, tables_dir, year, needle, k).assigned)
 
 
 def cluster_region_streams_all_rows(spark, tables_dir, year=YEAR, needle=NEEDLE, k=4) -> DataFrame:
     """Stream totals per cluster and region over all cohort rows of clustered tracks."""
-    from chartscope.operators.clustering import cluster_region_streams_all_rows as totals
-    from chartscope.operators.clustering import fit_style_clusters
-
     cohort = frame_cohort_of(spark, tables_dir, year, needle)
-    clusters = fit_style_clusters(cohort, k=k)
-    return totals(clusters.labels(), cohort)
+    clusters = K.fit_style_clusters(cohort, k=k)
+    return K.cluster_region_streams_all_rows(clusters.labels(), cohort)
 
 
 # ---- report tables ----------------------------------------------------------------
 
 def report_longevity(spark, tables_dir, year=YEAR, needle=NEEDLE, n=20) -> DataFrame:
     """The n regions with the longest chart stay."""
-    from chartscope.operators.reports import report_longevity as report
-
-    return report(region_longevity(spark, tables_dir, year, needle), n)
+    return R.report_longevity(region_longevity(spark, tables_dir, year, needle), n)
 
 
 def report_feature_matrix(spark, tables_dir, year=YEAR, needle=NEEDLE, n=20) -> DataFrame:
     """Min-max scaled profile of the n regions with most rows."""
-    from chartscope.operators.reports import report_feature_matrix as report
-
-    return report(region_feature_profile(spark, tables_dir, year, needle), n)
+    return R.report_feature_matrix(region_feature_profile(spark, tables_dir, year, needle), n)
 
 
 def report_correlation_matrix(spark, tables_dir, year=YEAR, needle=NEEDLE, n=20) -> DataFrame:
     """Correlations of the n regions with most rows, relabelled."""
-    from chartscope.operators.reports import report_correlation_matrix as report
-
-    return report(region_stream_correlation(spark, tables_dir, year, needle), n)
+    return R.report_correlation_matrix(region_stream_correlation(spark, tables_dir, year, needle), n)
 
 
 def report_concentration_extremes(spark, tables_dir, year=YEAR, needle=NEEDLE, n=15) -> DataFrame:
     """The n most concentrated and n most even tracks, tagged and labelled."""
-    from chartscope.operators.reports import report_concentration_extremes as report
-
-    return report(track_concentration(spark, tables_dir, year, needle), n)
+    return R.report_concentration_extremes(track_concentration(spark, tables_dir, year, needle), n)
 
 
 def report_cluster_profile(spark, tables_dir, year=YEAR, needle=NEEDLE, k=4) -> DataFrame:
     """Named cluster profiles with tempo rescaled by its maximum."""
-    from chartscope.operators.reports import report_cluster_profile as report
-
-    return report(cluster_summary(spark, tables_dir, year, needle, k), _t(spark, tables_dir).style_names())
+    return R.report_cluster_profile(
+        cluster_summary(spark, tables_dir, year, needle, k), _t(spark, tables_dir).style_names()
+    )
 
 
 # ---- approximate measures ---------------------------------------------------------
 
 def approx_region_track_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct tracks per region over the whole history."""
-    from chartscope.operators.approx import approx_region_track_counts as estimate
-
-    return estimate(_t(spark, tables_dir).charts())
+    return A.approx_region_track_counts(_t(spark, tables_dir).charts())
 
 
 def approx_region_stream_quantiles(spark, tables_dir, year=YEAR, needle=NEEDLE) -> DataFrame:
     """Approximate median and 90th percentile of daily streams per cohort region."""
-    from chartscope.operators.approx import approx_region_stream_quantiles as estimate
-
-    return estimate(frame_cohort_of(spark, tables_dir, year, needle))
+    return A.approx_region_stream_quantiles(frame_cohort_of(spark, tables_dir, year, needle))
 
 
 # ---- further measures of the study's domain ---------------------------------------
