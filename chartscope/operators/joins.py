@@ -33,8 +33,11 @@ SALT = "_salt"
 def measure_side(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Cache and count a join side; True when it has at most ``max_rows`` rows.
 
-    The side is cached so the count and the join read it once; a lost executor
-    recomputes the cached blocks from lineage.
+    The side is cached so the count and the join read it once (the inputs it is
+    derived from are scanned once, not twice); a lost executor recomputes the cached
+    blocks from lineage.  Like any cached DataFrame it reflects the data as first
+    read: a long-lived session whose input files change calls
+    ``spark.catalog.clearCache()`` before running again.
     """
     if max_rows <= 0:
         return small, False
