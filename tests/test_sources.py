@@ -126,3 +126,11 @@ def test_spread_month_write_gives_same_dataset(spark, small_dir, scratch_dir):
     a = read_months(spark, f"{scratch_dir}/a")
     b = read_months(spark, f"{scratch_dir}/b")
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_command_line_job(spark, tiny_dir, scratch_dir):
+    from chartscope.__main__ import main
+
+    assert main(["job", "region_longevity", tiny_dir, "--csv", f"{scratch_dir}/q1"]) == 0
+    back = read_csv_by_position(spark, f"{scratch_dir}/q1", RESULT_SCHEMAS["region_longevity"])
+    assert back.count() > 0
