@@ -40,6 +40,10 @@ def read_text_table(
     """
     reader = spark.read.schema(schema)
     if fmt == "parquet":
+        found = set(spark.read.parquet(path).columns)
+        missing = [f.name for f in schema.fields if f.name not in found]
+        if missing:
+            raise ValueError(f"{path} lacks the columns {missing}; it holds {sorted(found)}")
         return reader.parquet(path)
     if fmt == "csv":
         return (
@@ -68,29 +72,38 @@ def read_style_names(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STYLE_NAMES_SCHEMA).parquet(path)
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """Location of one named table inside a folder of Parquet tables."""
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of one named table inside a folder of tables.
+
+    Parquet tables are ``<name>.parquet``; CSV exports are ``<name>/`` directories of
+    part files with a header line each.
+    """
+    base = tables_dir.rstrip("/")
+    return f"{base}/{name}.parquet" if fmt == "parquet" else f"{base}/{name}"
 
 
 class ChartTables:
-    """The study's raw inputs inside one folder of Parquet tables."""
+    """The study's raw inputs inside one folder, as Parquet tables or CSV exports.
+
+    Style names are always a Parquet table.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, fmt: str = "parquet"):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.fmt = fmt
 
     def path(self, name: str) -> str:
-        return table_path(self.tables_dir, name)
+        return table_path(self.tables_dir, name, self.fmt)
 
     def charts(self) -> DataFrame:
-        return read_chart_rows(self.spark, self.path("chart_rows"))
+        return read_chart_rows(self.spark, self.path("chart_rows"), self.fmt)
 
     def redelivery(self) -> DataFrame:
-        return read_chart_rows(self.spark, self.path("chart_redelivery"))
+        return read_chart_rows(self.spark, self.path("chart_redelivery"), self.fmt)
 
     def features(self) -> DataFrame:
-        return read_track_features(self.spark, self.path("track_features"))
+        return read_track_features(self.spark, self.path("track_features"), self.fmt)
 
     def style_names(self) -> DataFrame:
-        return read_style_names(self.spark, self.path("style_names"))
+        return read_style_names(self.spark, table_path(self.tables_dir, "style_names"))

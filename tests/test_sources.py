@@ -134,3 +134,24 @@ def test_command_line_job(spark, tiny_dir, scratch_dir):
     assert main(["job", "region_longevity", tiny_dir, "--csv", f"{scratch_dir}/q1"]) == 0
     back = read_csv_by_position(spark, f"{scratch_dir}/q1", RESULT_SCHEMAS["region_longevity"])
     assert back.count() > 0
+
+
+def test_missing_parquet_column_is_a_clear_error(spark, scratch_dir):
+    import pytest
+
+    spark.createDataFrame([("x", "y")], "title string, url string").write.parquet(f"{scratch_dir}/bad.parquet")
+    with pytest.raises(ValueError, match="lacks the columns"):
+        read_chart_rows(spark, f"{scratch_dir}/bad.parquet")
+
+
+def test_tables_as_csv_exports_give_the_same_cohort(spark, small_dir, scratch_dir):
+    from chartscope.operators import cohort as C
+    from chartscope.sources.tables import ChartTables
+
+    parquet = ChartTables(spark, small_dir)
+    write_csv(parquet.charts(), f"{scratch_dir}/chart_rows")
+    write_csv(parquet.features(), f"{scratch_dir}/track_features")
+    csv = ChartTables(spark, scratch_dir, fmt="csv")
+    a = C.frame_cohort(parquet.charts(), parquet.features())
+    b = C.frame_cohort(csv.charts(), csv.features())
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
