@@ -28,6 +28,17 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001"}
 
 
+_COLUMNS_SEEN: dict[tuple[int, str], frozenset[str]] = {}
+
+
+def _parquet_columns(spark: SparkSession, path: str) -> frozenset[str]:
+    """Column names stored in a Parquet table, read from its footers once per session."""
+    key = (id(spark), path)
+    if key not in _COLUMNS_SEEN:
+        _COLUMNS_SEEN[key] = frozenset(spark.read.parquet(path).columns)
+    return _COLUMNS_SEEN[key]
+
+
 def read_text_table(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
     multi_line: bool = False,
@@ -40,7 +51,7 @@ def read_text_table(
     """
     reader = spark.read.schema(schema)
     if fmt == "parquet":
-        found = set(spark.read.parquet(path).columns)
+        found = _parquet_columns(spark, path)
         missing = [f.name for f in schema.fields if f.name not in found]
         if missing:
             raise ValueError(f"{path} lacks the columns {missing}; it holds {sorted(found)}")
