@@ -103,3 +103,38 @@ def test_snapshots_give_the_same_state(spark, scratch_dir, monkeypatch):
     assert glob.glob(f"{scratch_dir}/counts_snapshots/upto=1/*.parquet")
     got = {r["ym"]: r["row_count"] for r in S.latest_month_counts(spark, f"{scratch_dir}/counts").collect()}
     assert got == {"2017-05": 1, "2021-01": 2, "2021-03": 6}
+
+
+def _forget_last_commit(checkpoint_dir):
+    """Make the next start replay the last batch, as after a crash before its commit."""
+    import glob
+    import os
+
+    commits = sorted(glob.glob(f"{checkpoint_dir}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    last = commits[-1]
+    for path in (last, os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")):
+        if os.path.exists(path):
+            os.remove(path)  # files this test's own run wrote
+    return int(os.path.basename(last))
+
+
+def test_crash_before_commit_replays_without_duplicates(spark, scratch_dir):
+    features = golden.track_features(spark)
+    ck = f"{scratch_dir}/ck"
+    _run_per_delivery(spark, scratch_dir, lambda s: S.stream_frame_cohort(
+        s, features, f"{scratch_dir}/state", ck))
+    before = sorted(map(tuple, S.read_streamed_cohort(spark, f"{scratch_dir}/state").collect()), key=repr)
+    replayed = _forget_last_commit(ck)
+    S.stream_frame_cohort(S.read_chart_stream(spark, f"{scratch_dir}/source"), features,
+                          f"{scratch_dir}/state", ck)
+    after = sorted(map(tuple, S.read_streamed_cohort(spark, f"{scratch_dir}/state").collect()), key=repr)
+    assert replayed >= 1 and after == before
+
+
+def test_crash_before_commit_month_split(spark, scratch_dir):
+    ck = f"{scratch_dir}/ck"
+    _run_per_delivery(spark, scratch_dir, lambda s: S.stream_month_split(s, f"{scratch_dir}/months", ck))
+    n = S.read_streamed_months(spark, f"{scratch_dir}/months").count()
+    _forget_last_commit(ck)
+    S.stream_month_split(S.read_chart_stream(spark, f"{scratch_dir}/source"), f"{scratch_dir}/months", ck)
+    assert S.read_streamed_months(spark, f"{scratch_dir}/months").count() == n
