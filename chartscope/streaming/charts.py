@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartscope.functions.columns import region_matches
 from chartscope.operators.cohort import complete_features, typed_year_rows
-from chartscope.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_side
+from chartscope.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_side, join_bounded
 from chartscope.operators.metrics import longevity_from_spans
 from chartscope.operators.prepare import with_month
 from chartscope.sources.months import MONTH_SCHEMA
@@ -271,9 +271,9 @@ def longevity_from_chart_spans(
     multiplicity = complete_features(features).groupBy("track_id").agg(
         F.count(F.lit(1)).alias("copies")
     )
+    in_cohort = join_bounded(current, seeds, "track_id", "left_semi")
     groups = (
-        current.join(seeds, "track_id", "left_semi")
-        .join(multiplicity, "track_id", "inner")
+        join_bounded(in_cohort, multiplicity, "track_id", "inner")
         .select(
             *keys,
             F.datediff("last_day", "first_day").alias("chart_days"),
