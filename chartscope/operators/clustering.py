@@ -94,6 +94,7 @@ def fit_style_clusters(
     max_iter: int = 20,
     tol: float = 1e-4,
     features: list[str] = STYLE_FEATURES,
+    partitions: int = FIT_PARTITIONS,
 ) -> StyleClusters:
     """Fit k-means on one row per cohort track, features scaled by their sample deviation.
 
@@ -101,7 +102,7 @@ def fit_style_clusters(
     """
     tracks = (
         one_row_per_track(cohort, features)
-        .repartition(FIT_PARTITIONS, "track_id")
+        .repartition(partitions, "track_id")
         .sortWithinPartitions("track_id")
         .cache()
     )
@@ -178,3 +179,38 @@ def cluster_region_streams_all_rows(
         .orderBy("cluster", F.desc_nulls_last("total_streams"), F.asc_nulls_last("region"))
     )
 
+
+
+def label_agreement(labels_a: DataFrame, labels_b: DataFrame) -> DataFrame:
+    """Adjusted Rand index of two labelings of the same tracks, and the tracks compared.
+
+    Computed from the k x k contingency table of the two labelings (pair counts follow
+    from cell, row and column totals), so no pairs of tracks are ever formed.  1 means
+    the same partition up to renumbering; about 0 means chance agreement.
+    """
+    a = labels_a.select("track_id", F.col("cluster").alias("a"))
+    b = labels_b.select("track_id", F.col("cluster").alias("b"))
+    cells = a.join(b, "track_id").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+
+    def pairs(c):
+        return c * (c - 1) / 2
+
+    tagged = (
+        cells.select(F.lit("cell").alias("part"), pairs(F.col("n")).alias("p"), F.col("n"))
+        .unionByName(cells.groupBy("a").agg(F.sum("n").alias("n"))
+                     .select(F.lit("a").alias("part"), pairs(F.col("n")).alias("p"), F.lit(0).cast("bigint").alias("n")))
+        .unionByName(cells.groupBy("b").agg(F.sum("n").alias("n"))
+                     .select(F.lit("b").alias("part"), pairs(F.col("n")).alias("p"), F.lit(0).cast("bigint").alias("n")))
+    )
+    sums = tagged.agg(
+        F.sum(F.when(F.col("part") == "cell", F.col("p"))).alias("cells"),
+        F.sum(F.when(F.col("part") == "a", F.col("p"))).alias("rows"),
+        F.sum(F.when(F.col("part") == "b", F.col("p"))).alias("cols"),
+        F.sum("n").alias("tracks"),
+    )
+    expected = F.try_divide(F.col("rows") * F.col("cols"), pairs(F.col("tracks")))
+    index = F.try_divide(
+        F.col("cells") - expected, (F.col("rows") + F.col("cols")) / 2 - expected
+    )
+    return sums.select(F.coalesce(F.col("tracks"), F.lit(0)).cast("bigint").alias("tracks"),
+                       index.alias("adjusted_rand"))

@@ -403,6 +403,18 @@ def cluster_region_streams_all_rows(spark, tables_dir, year=YEAR, needle=NEEDLE,
     return K.cluster_region_streams_all_rows(clusters.labels(), cohort)
 
 
+def cluster_stability(spark, tables_dir, year=YEAR, needle=NEEDLE, k=4, seeds=(42, 7)) -> DataFrame:
+    """Agreement (adjusted Rand index) of the style labels of two fits with different seeds.
+
+    The second fit also uses another partitioning of the clustering input, so the
+    index shows how much the styles depend on the initialisation.
+    """
+    cohort = frame_cohort_of(spark, tables_dir, year, needle)
+    first = K.fit_style_clusters(cohort, k=k, seed=seeds[0])
+    second = K.fit_style_clusters(cohort, k=k, seed=seeds[1], partitions=K.FIT_PARTITIONS // 2 + 1)
+    return K.label_agreement(first.labels(), second.labels())
+
+
 # ---- report tables ----------------------------------------------------------------
 
 def report_longevity(spark, tables_dir, year=YEAR, needle=NEEDLE, n=20) -> DataFrame:

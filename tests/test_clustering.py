@@ -109,3 +109,39 @@ def test_fewer_tracks_than_k_fails_clearly(spark):
     cohort = _cohort(spark).where(F.col("track_id").isin("S0T00", "S1T00", "S2T00"))
     with pytest.raises(ValueError, match="at least 4 tracks"):
         K.fit_style_clusters(cohort)
+
+
+def _ari(a, b):
+    from collections import Counter
+    from math import comb
+
+    n = len(a)
+    cells = Counter(zip(a, b))
+    rows, cols = Counter(a), Counter(b)
+    s_cells = sum(comb(v, 2) for v in cells.values())
+    s_rows = sum(comb(v, 2) for v in rows.values())
+    s_cols = sum(comb(v, 2) for v in cols.values())
+    expected = s_rows * s_cols / comb(n, 2)
+    return (s_cells - expected) / ((s_rows + s_cols) / 2 - expected)
+
+
+def test_label_agreement_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(5)
+    a = [rnd.randrange(4) for _ in range(200)]
+    b = [x if rnd.random() < 0.7 else rnd.randrange(4) for x in a]
+    la = spark.createDataFrame([(f"t{i}", x) for i, x in enumerate(a)], "track_id string, cluster int")
+    lb = spark.createDataFrame([(f"t{i}", x) for i, x in enumerate(b)], "track_id string, cluster int")
+    (row,) = K.label_agreement(la, lb).collect()
+    assert row["tracks"] == 200
+    assert row["adjusted_rand"] == pytest.approx(_ari(a, b), rel=1e-9)
+    renamed = lb.withColumn("cluster", (F.col("cluster") + 1) % 4)
+    assert K.label_agreement(lb, renamed).first()["adjusted_rand"] == pytest.approx(1.0)
+
+
+def test_planted_styles_are_stable_across_seeds(spark):
+    cohort = _cohort(spark)
+    a = K.fit_style_clusters(cohort, seed=42)
+    b = K.fit_style_clusters(cohort, seed=7, partitions=3)
+    assert K.label_agreement(a.labels(), b.labels()).first()["adjusted_rand"] == pytest.approx(1.0)
