@@ -309,8 +309,10 @@ def build_report_tables(spark, tables_dir, year=YEAR, needle=NEEDLE, out_dir=Non
     t = _t(spark, tables_dir)
     base = _fresh(spark, "reports", out_dir)
     built = study.build_frame_cohort(spark, t.charts(), t.features(), f"{base}/cohort", year, needle)
-    study.run_frame_analysis(spark, built.path, f"{base}/results")
-    study.run_style_clustering(spark, built.path, f"{base}/clustering")
+    study.run_together(
+        lambda: study.run_frame_analysis(spark, built.path, f"{base}/results"),
+        lambda: study.run_style_clustering(spark, built.path, f"{base}/clustering"),
+    )
     return study.build_report_tables(
         spark, f"{base}/results", f"{base}/clustering", t.style_names(), f"{base}/reports"
     )

@@ -8,6 +8,8 @@ whole study, replaces its outputs with identical ones: there is no append anywhe
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -35,6 +37,24 @@ def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def run_together(*steps: Callable[[], object]) -> list[object]:
+    """Submit independent steps as concurrent Spark jobs and wait for all of them.
+
+    Steps that read none of each other's outputs run at the same time, so small jobs
+    share the cluster instead of queueing; the first failure is raised once every step
+    has stopped, so no step is left running behind a failed run.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+    return [f.result() for f in futures]
+
+
 def named_counts(spark: SparkSession, tables: dict[str, DataFrame], key: str) -> DataFrame:
     """One row per named DataFrame with its row count, computed by Spark in one union."""
     parts = [
@@ -88,8 +108,10 @@ def run_frame_analysis(spark: SparkSession, cohort_dir: str, results_dir: str) -
     Returns (result, row_count), counted from the files written.
     """
     cohort = read_cohort(spark, cohort_dir)
-    for q, df in frame_results(cohort).items():
-        write_csv(df, _join(results_dir, q))
+    run_together(*[
+        (lambda df=df, q=q: write_csv(df, _join(results_dir, q)))
+        for q, df in frame_results(cohort).items()
+    ])
     return named_counts(
         spark,
         {q: read_result(spark, _join(results_dir, q), RESULT_NAMES[q]) for q in RESULT_NAMES},
@@ -140,12 +162,15 @@ def build_report_tables(
     """Write the five report tables as CSV; return (report, row_count) from the files."""
     from pyspark.sql import types as T
 
+    tables = report_tables(spark, results_dir, clustering_dir, style_names)
+    run_together(*[
+        (lambda df=df, name=name: write_csv(df, _join(reports_dir, name), partitions=1))
+        for name, df in tables.items()
+    ])
     written = {}
-    for name, df in report_tables(spark, results_dir, clustering_dir, style_names).items():
-        path = _join(reports_dir, name)
-        write_csv(df, path, partitions=1)
+    for name, df in tables.items():
         schema = T.StructType([T.StructField(f.name, f.dataType) for f in df.schema.fields])
-        written[name] = read_csv_by_position(spark, path, schema)
+        written[name] = read_csv_by_position(spark, _join(reports_dir, name), schema)
     return named_counts(spark, written, "report")
 
 
@@ -162,8 +187,10 @@ def run_sql_analysis(spark: SparkSession, database: str, results_dir: str) -> Da
         "q3": M.region_stream_correlation_sql(spark.table(view)),
         "q4": M.track_concentration_sql(spark.table(view)),
     }
-    for q, df in results.items():
-        write_csv(df, _join(results_dir, q), header=False)
+    run_together(*[
+        (lambda df=df, q=q: write_csv(df, _join(results_dir, q), header=False))
+        for q, df in results.items()
+    ])
     lines = {q: spark.read.text(_join(results_dir, q)) for q in results}
     return named_counts(spark, lines, "result")
 
@@ -180,8 +207,9 @@ def run_chart_study(
 ) -> DataFrame:
     """The whole study from raw inputs to report tables, every output under ``out_dir``.
 
-    Steps run in order and each only after the one it reads has committed; any
-    failure stops the run.  Starting again recomputes and overwrites each output, so
+    Each step starts only after the steps it reads have committed; steps that read
+    none of each other's outputs (the month split, the four results, the clustering)
+    run as concurrent jobs.  Any failure stops the run.  Starting again recomputes and overwrites each output, so
     an interrupted run followed by a restart ends with the outputs of a clean run.
     """
     months_dir = _join(out_dir, "months")
@@ -190,11 +218,16 @@ def run_chart_study(
     clustering_dir = _join(out_dir, "clustering")
     reports_dir = _join(out_dir, "reports")
 
-    write_months(charts, months_dir)
-    build_frame_cohort(spark, charts, features, cohort_dir, year, needle)
-    run_frame_analysis(spark, cohort_dir, results_dir)
-    run_style_clustering(spark, cohort_dir, clustering_dir, k=k)
-    build_report_tables(spark, results_dir, clustering_dir, style_names, reports_dir)
+    def analysis() -> None:
+        build_frame_cohort(spark, charts, features, cohort_dir, year, needle)
+        run_together(
+            lambda: run_frame_analysis(spark, cohort_dir, results_dir),
+            lambda: run_style_clustering(spark, cohort_dir, clustering_dir, k=k),
+        )
+        build_report_tables(spark, results_dir, clustering_dir, style_names, reports_dir)
+
+    # The month dataset is read by no later step, so it is written alongside the rest.
+    run_together(lambda: write_months(charts, months_dir), analysis)
 
     outputs = {
         "months": read_months(spark, months_dir).select("ym").distinct(),
