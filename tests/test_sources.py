@@ -155,3 +155,13 @@ def test_tables_as_csv_exports_give_the_same_cohort(spark, small_dir, scratch_di
     a = C.frame_cohort(parquet.charts(), parquet.features())
     b = C.frame_cohort(csv.charts(), csv.features())
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_month_dataset_as_csv(spark, scratch_dir):
+    df = spark.createDataFrame(ODD_ROWS, CHART_SCHEMA)
+    write_months(df, f"{scratch_dir}/months", fmt="csv")
+    back = read_months(spark, f"{scratch_dir}/months", fmt="csv")
+    parquet_path = f"{scratch_dir}/months_pq"
+    write_months(df, parquet_path)
+    want = read_months(spark, parquet_path)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
