@@ -48,3 +48,25 @@ def approx_region_stream_quantiles(
             F.col("_q")[1].cast("bigint").alias("p90"),
         )
     )
+
+
+def monthly_region_stream_quantiles(
+    cohort: DataFrame, accuracy: int = QUANTILE_ACCURACY
+) -> DataFrame:
+    """Per region and month of dated cohort rows with streams: count, median, 90th percentile.
+
+    The same sketch as the yearly quantiles, one per (region, month); the rank error of
+    each quantile is at most n / accuracy for a group of n rows.
+    """
+    rows = known_streams(cohort).where(F.col("date").isNotNull())
+    q = F.percentile_approx("streams", [0.5, 0.9], accuracy)
+    return (
+        rows.withColumn("ym", F.date_format("date", "yyyy-MM"))
+        .groupBy("region", "ym")
+        .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+        .select(
+            "region", "ym", "n",
+            F.col("_q")[0].cast("bigint").alias("p50"),
+            F.col("_q")[1].cast("bigint").alias("p90"),
+        )
+    )

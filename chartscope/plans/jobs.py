@@ -458,6 +458,11 @@ def approx_region_stream_quantiles(spark, tables_dir, year=YEAR, needle=NEEDLE)
     return A.approx_region_stream_quantiles(frame_cohort_of(spark, tables_dir, year, needle))
 
 
+def monthly_region_stream_quantiles(spark, tables_dir, year=YEAR, needle=NEEDLE) -> DataFrame:
+    """Approximate median and 90th percentile of daily streams per cohort region and month."""
+    return A.monthly_region_stream_quantiles(frame_cohort_of(spark, tables_dir, year, needle))
+
+
 # ---- further measures of the study's domain ---------------------------------------
 
 def region_longevity_by_chart(spark, tables_dir, year=YEAR, needle=NEEDLE) -> DataFrame:

@@ -48,3 +48,20 @@ def test_quantiles_within_rank_error(spark, small_dir):
             assert ranks, f"{region} {col} is not a value of the region"
             assert min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
         assert got[region]["p50"] <= got[region]["p90"]
+
+
+def test_monthly_quantiles_within_rank_error(spark, small_dir):
+    t = ChartTables(spark, small_dir)
+    cohort = C.frame_cohort(t.charts(), t.features())
+    got = {(r["region"], r["ym"]): r for r in A.monthly_region_stream_quantiles(cohort).collect()}
+    values = {}
+    for r in cohort.where("streams IS NOT NULL AND date IS NOT NULL").select("region", "date", "streams").collect():
+        values.setdefault((r["region"], r["date"].strftime("%Y-%m")), []).append(r["streams"])
+    assert set(got) == set(values)
+    for key, xs in values.items():
+        xs.sort()
+        n = len(xs)
+        assert got[key]["n"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            ranks = [i + 1 for i, x in enumerate(xs) if x == got[key][col]]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1e-9
