@@ -28,7 +28,7 @@ def _sql_str(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _csv_table_options() -> str:
+def _csv_table_options(multi_line: bool = True) -> str:
     opts = {
         "header": "true",
         "sep": ",",
@@ -37,7 +37,7 @@ def _csv_table_options() -> str:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "nullValue": "\u0001",
-        "multiLine": "true",
+        "multiLine": "true" if multi_line else "false",
         "enforceSchema": "true",
     }
     return ", ".join(f"{k} {_sql_str(v)}" for k, v in opts.items())
@@ -48,23 +48,32 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def create_external_csv_table(
-    spark: SparkSession, database: str, table: str, columns: list[str], location: str
+    spark: SparkSession, database: str, table: str, columns: list[str], location: str,
+    multi_line: bool = True,
 ) -> None:
-    """An external CSV table of text columns over a directory, if it does not exist yet."""
+    """An external CSV table of text columns over a directory, if it does not exist yet.
+
+    Multi-line parsing keeps quoted line breaks inside a field but reads each file in
+    one task; exports whose fields hold no line breaks can turn it off so large files
+    split across tasks.
+    """
     cols = ", ".join(f"`{c}` STRING" for c in columns)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({cols}) USING csv "
-        f"OPTIONS ({_csv_table_options()}) LOCATION {_sql_str(location)}"
+        f"OPTIONS ({_csv_table_options(multi_line)}) LOCATION {_sql_str(location)}"
     )
 
 
 def register_chart_tables(
-    spark: SparkSession, database: str, database_location: str, charts_dir: str, features_dir: str
+    spark: SparkSession, database: str, database_location: str, charts_dir: str, features_dir: str,
+    multi_line: bool = True,
 ) -> None:
     """Create the database and the external chart and feature tables, each if absent."""
     create_database(spark, database, database_location)
-    create_external_csv_table(spark, database, CHARTS_TABLE, CATALOG_CHART_COLUMNS, charts_dir)
-    create_external_csv_table(spark, database, FEATURES_TABLE, FEATURE_COLUMNS, features_dir)
+    create_external_csv_table(spark, database, CHARTS_TABLE, CATALOG_CHART_COLUMNS, charts_dir,
+                              multi_line)
+    create_external_csv_table(spark, database, FEATURES_TABLE, FEATURE_COLUMNS, features_dir,
+                              multi_line)
 
 
 def _iso_day(c: str) -> str:
