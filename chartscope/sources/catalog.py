@@ -130,3 +130,13 @@ def table_row_counts(spark: SparkSession, database: str) -> DataFrame:
         f"UNION ALL SELECT '{FEATURES_TABLE}' AS table, count(*) AS row_count "
         f"FROM `{database}`.`{FEATURES_TABLE}`"
     )
+
+
+def sql_over(spark: SparkSession, df: DataFrame, view: str, statement: str) -> DataFrame:
+    """Register ``df`` as a temporary view of the session and run a SQL statement over it.
+
+    This is how ad hoc questions are asked of a stored cohort in SQL; Catalyst plans the
+    statement exactly as it would the equivalent DataFrame calls.
+    """
+    df.createOrReplaceTempView(view)
+    return spark.sql(statement)

@@ -165,3 +165,17 @@ def test_month_dataset_as_csv(spark, scratch_dir):
     write_months(df, parquet_path)
     want = read_months(spark, parquet_path)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_sql_over_a_temporary_view_matches_the_operator(spark, small_dir):
+    from chartscope.operators import cohort as C
+    from chartscope.operators import metrics as M
+    from chartscope.sources.tables import ChartTables
+
+    t = ChartTables(spark, small_dir)
+    cohort = C.frame_cohort(t.charts(), t.features())
+    by_sql = catalog.sql_over(spark, cohort, "cohort_rows", """
+        SELECT region, avg(danceability) AS dance, avg(energy) AS energy,
+               avg(tempo) AS tempo, count(*) AS cnt
+        FROM cohort_rows GROUP BY region ORDER BY cnt DESC""")
+    assert sorted(map(tuple, by_sql.collect())) == sorted(map(tuple, M.region_feature_profile(cohort).collect()))
