@@ -75,3 +75,20 @@ def test_single_row_group_is_left_out_and_same_day_spans_zero(spark):
     assert spans[("C", None)]["chart_days"] is None
     (q1,) = M.region_longevity(spark.createDataFrame(rows, COHORT)).collect()
     assert (q1["avg_chart_days"], q1["avg_chart_entries"], q1["track_count"]) == (0.0, 2.0, 2)
+
+
+def test_sample_and_population_cv_differ_by_the_bessel_factor(spark):
+    import math
+
+    rows = []
+    for k in range(6):
+        rows += _rows("A", f"R{k}", 4, streams=lambda i, k=k: 10 + 7 * i + k)
+    df = spark.createDataFrame(rows, COHORT)
+    (frame,) = M.track_concentration(df).collect()
+    (sql,) = M.track_concentration_sql(df).collect()
+    n = len(rows)
+    assert frame["cv"] == sql["cv"] * math.sqrt(n / (n - 1)) or math.isclose(
+        frame["cv"], sql["cv"] * math.sqrt(n / (n - 1)), rel_tol=1e-12)
+    both = M.compare_concentration_profiles(M.track_concentration(df), M.track_concentration_sql(df, limit=None))
+    (row,) = both.collect()
+    assert row["frame_country_count"] == row["sql_country_count"] == 6
