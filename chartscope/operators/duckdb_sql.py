@@ -427,3 +427,11 @@ SEED_TRACK_REACH_SQL = (
     "count(*) AS chart_rows, min(date) AS first_day, max(date) AS last_day, "
     "sum(streams)::BIGINT AS total_streams FROM cohort GROUP BY track_id"
 )
+
+EXPORT_NULL_CHECKS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS \"table\", '{c}' AS \"column\", count(*) AS rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM {t}"
+    for t, cols in [("chart_rows", ["chart", "region"]), ("chart_redelivery", ["chart", "region"]),
+                    ("track_features", ["id"])]
+    for c in cols
+)

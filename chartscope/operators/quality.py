@@ -120,3 +120,26 @@ def redelivery_changes(charts: DataFrame, redelivery: DataFrame) -> DataFrame:
         .where(F.col("new_rows") > 0)
         .orderBy("ym")
     )
+
+
+def null_counts(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Per table and column: rows and NULLs, for columns an export promises to fill.
+
+    One aggregate per table, stacked; a nonzero ``nulls`` flags a broken delivery before
+    any job relies on the column.
+    """
+    parts = []
+    for name, (df, columns) in tables.items():
+        sums = df.agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.sum(F.col(c).isNull().cast("long")).alias(c) for c in columns],
+        )
+        for c in columns:
+            parts.append(sums.select(
+                F.lit(name).alias("table"), F.lit(c).alias("column"),
+                F.col("_rows").alias("rows"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("nulls"),
+            ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -91,6 +91,16 @@ def invalid_date_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.invalid_date_rows(_t(spark, tables_dir).charts())
 
 
+def export_null_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of the columns each export promises to fill (chart, region, id)."""
+    t = _t(spark, tables_dir)
+    return Q.null_counts({
+        "chart_rows": (t.charts(), ["chart", "region"]),
+        "chart_redelivery": (t.redelivery(), ["chart", "region"]),
+        "track_features": (t.features(), ["id"]),
+    })
+
+
 def rows_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid-dated chart rows per month."""
     return Q.rows_per_month(_t(spark, tables_dir).charts())

@@ -64,6 +64,7 @@ CASES = {
     "region_longevity_by_market_key": (jobs.region_longevity_by_market_key, S.REGION_LONGEVITY_BY_MARKET_KEY_SQL),
     "monthly_region_streams": (jobs.monthly_region_streams, S.MONTHLY_REGION_STREAMS_SQL),
     "seed_track_reach": (jobs.seed_track_reach, S.SEED_TRACK_REACH_SQL),
+    "export_null_checks": (jobs.export_null_checks, S.EXPORT_NULL_CHECKS_SQL),
 }
 
 # Multi-step jobs that write several outputs run on the regular sample only.
