@@ -2,11 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartscope.llm.storage import checkpointed
 
+# Links that one task reduces to a spanning forest.
+LINKS_PER_TASK = 250_000
+
+
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links of a task that join what earlier ones of it did not."""
+    above: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (up := above.get(node, node)) != node:
+            above[node] = node = above.get(up, up)
+        return node
+
+    for batch in batches:
+        use = []
+        for u, v in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            u, v = root(u), root(v)
+            use.append(u != v)
+            above[max(u, v)] = min(u, v)
+        yield batch.filter(pa.array(use, pa.bool_()))
+
 
 def _point_to_least(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Replace each node's edges by edges from its neighbours to the least of them all.
@@ -36,9 +60,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     longest chain; no pass brings nodes to the driver.
     """
     edges = checkpointed(
-        links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-        .where("u > v").distinct()
+        links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u > v").distinct()
     )
+    # A large group of copies has far more links than members; most are gone after this.
+    tasks = 1 + edges.count() // LINKS_PER_TASK
+    edges = checkpointed(edges.coalesce(tasks).mapInArrow(_forest, "u long, v long"))
     state = None
     while True:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
