@@ -102,62 +102,60 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             cut = lines.without(each, lines.first[each] + place)
             shorter = np.repeat(n, n) - 1
-            own = _keyed(lines.run(a, b), n)
             cuts, all_ = np.repeat(np.arange(len(line)), n), np.arange(len(line))
             for keys, of, meets_all, text in (
                 (_keyed(cut, shorter, place + 1), cuts, True, None),
                 (_keyed(cut, shorter), cuts, False, None),
-                (own, all_, True, lines.text.take(pa.array(line)).cast(pa.string())),
+                (_keyed(lines.run(a, b), n), all_, True, lines.text.take(pa.array(line)).cast(pa.string())),
             ):
                 yield pa.RecordBatch.from_arrays(
-                    [keys, own.take(pa.array(of)), batch.column("doc_id").take(pa.array(start + lines.row[line[of]])),
+                    [keys, batch.column("doc_id").take(pa.array(start + lines.row[line[of]])),
                      pa.array(lines.number[line[of]]), pa.array(np.full(len(of), meets_all)),
                      pa.nulls(len(of), pa.string()) if text is None else text],
-                    ["variant", "hash", "doc_id", "line", "meets_all", "text"])
+                    ["variant", "doc_id", "line", "meets_all", "text"])
 
 
 def _within_one_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop pairs whose edit distance in words is above one."""
     for batch in batches:
         keep = []
-        for one, two in zip(batch.column("text").to_pylist(), batch.column("kept_text").to_pylist(), strict=True):
+        for one, two in zip(batch.column("text").to_pylist(), batch.column("near_text").to_pylist(), strict=True):
             a, b = (x.encode().lower().split() for x in (one, two))
             a, b = sorted((a, b), key=len)
             same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
             keep.append(len(b) - len(a) <= 1 and a[same + (len(a) == len(b)):] == b[same + 1:])
-        yield batch.select(["hash", "kept"]).filter(pa.array(keep, pa.bool_()))
+        yield batch.select(["first", "near"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _edited_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """(hash, kept): lines with an earlier line within the edit bound, and the earliest such line found."""
-    halves = firsts.where("h1 is not null").select("first", F.explode(F.array("h1", "h2", "h3", "h4")).alias("half"))
-    shared = halves.groupBy("half").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a != b").select("half")
-    wanted = (
-        halves.join(shared, "half", "left_semi").select("first").distinct()
-        .groupBy("first.doc_id").agg(F.collect_list("first.line").alias("wanted"))  # lines of one document
-    )
-    variants = checkpointed(
-        docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
-            _variants, "variant long, hash long, doc_id long, line long, meets_all boolean, text string")
-        .select("variant", "hash", F.struct("doc_id", "line").alias("first"), "meets_all", "text")
+def _edited_lines(docs: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(first, near): lines with an earlier line within the edit bound, and the earliest of those."""
+    halves = lines.where("h1 is not null").select("hash", F.explode(F.array("h1", "h2", "h3", "h4")).alias("half"))
+    shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b").select("half")
+    partnered = halves.join(shared, "half", "left_semi").select("hash").distinct()
+    wanted = checkpointed(
+        firsts.join(partnered, "hash", "left_semi").groupBy("first.doc_id")
+        .agg(F.collect_list("first.line").alias("wanted"))  # lines of one document
     )
+    variants = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
+        _variants, "variant long, doc_id long, line long, meets_all boolean, text string")
+    place = F.struct("doc_id", "line")
     earliest = (
         variants.groupBy("variant").agg(
-            F.min("first").alias("any"), F.min(F.when(F.col("meets_all"), F.col("first"))).alias("whole"),
-            F.max("first").alias("last"))
+            F.min(place).alias("any"), F.min(F.when(F.col("meets_all"), place)).alias("whole"), F.max(place).alias("last"))
         .where("any != last").drop("last")
     )
     near = (
-        variants.select("variant", "hash", "first", "meets_all").join(earliest, "variant")
-        .select("hash", "first", F.when(F.col("meets_all"), F.col("any")).otherwise(F.col("whole")).alias("kept"))
-        .where("kept < first").select("hash", "kept").distinct()
+        variants.select("variant", "doc_id", "line", "meets_all").join(earliest, "variant")
+        .select(place.alias("first"), F.when(F.col("meets_all"), F.col("any")).otherwise(F.col("whole")).alias("near"))
+        .where("near < first").distinct()
     )
-    texts = variants.where("text is not null").select("hash", "text", F.col("first").alias("kept"))
+    texts = variants.where("text is not null")
     return (
-        near.join(texts.select("hash", "text"), "hash").join(texts.select("kept", F.col("text").alias("kept_text")), "kept")
-        .select("hash", "kept", "text", "kept_text")
-        .mapInArrow(_within_one_word, "hash long, kept struct<doc_id: long, line: long>")
-        .groupBy("hash").agg(F.min("kept").alias("near"))
+        near.join(texts.select(place.alias("first"), "text"), "first")
+        .join(texts.select(place.alias("near"), F.col("text").alias("near_text")), "near")
+        .select("first", "near", "text", "near_text")
+        .mapInArrow(_within_one_word, "first struct<doc_id: long, line: long>, near struct<doc_id: long, line: long>")
+        .groupBy("first").agg(F.min("near").alias("near"))
     )
 
 
@@ -173,11 +171,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = checkpointed(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
         _list_lines, "doc_id long, line long, hash long, h1 long, h2 long, h3 long, h4 long"))
-    firsts = lines.groupBy("hash").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("times"),
-        *[F.min(h).alias(h) for h in ("h1", "h2", "h3", "h4")])
-    firsts = checkpointed(firsts)
-    kept = firsts.join(_edited_lines(docs, firsts), "hash", "left").where("times > 1 or near is not null")
+    firsts = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("times"))
+    kept = firsts.join(_edited_lines(docs, lines, firsts), "first", "left").where("times > 1 or near is not null")
     place = F.struct("doc_id", "line")
     return (
         lines.select("doc_id", "line", "hash").join(kept.select("hash", "first", "near"), "hash")
