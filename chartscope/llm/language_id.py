@@ -152,8 +152,14 @@ def learn_languages(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> Language
     )
     seen = np.array([counts.get(i, 0) for i in range(BUCKETS)])
     idf = np.log((1 + counts.get(-1, 0)) / (1 + seen)).astype(np.float32) + 0.1
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = rows.withColumn("place", place).where(F.col("place") <= fit_texts)
+    # The cut is found on hashes alone, so no more texts move than are fitted on.
+    draw = F.xxhash64("doc_id")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    cuts = (
+        rows.select("lang", draw.alias("place")).withColumn("number", place).where(F.col("number") <= fit_texts)
+        .groupBy("lang").agg(F.max("place").alias("cut"))  # one row a language
+    )
+    chosen = rows.withColumn("place", draw).join(F.broadcast(cuts), "lang").where("place <= cut").drop("cut", "doc_id")
     fitted = chosen.groupBy("lang").applyInPandas(_fit(idf), "lang string, centre binary, farthest double").toPandas()
     fitted = fitted.sort_values(["lang", "centre"])
     centres = np.array([np.frombuffer(c, "<f4") for c in fitted["centre"]], np.float32).reshape(-1, BUCKETS)
