@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartscope.llm.shingles import text_slices
 from chartscope.llm.storage import checkpointed
-from chartscope.llm.tokens import SLICE_BYTES, TextEncoder
+from chartscope.llm.tokens import SLICE_BYTES, text_encoder
 
 SEQUENCE_TOKENS = 4096
 
@@ -72,7 +72,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 
 def _piece_maker(tokenizer_path: str, end_id: int, capacity: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path)
+        encoder = text_encoder(tokenizer_path)
         for batch in batches:
             for first, texts in text_slices(batch.column("text"), SLICE_BYTES):
                 ids, rows = encoder.encode(texts)

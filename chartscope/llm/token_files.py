@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartscope.llm.shingles import text_slices
-from chartscope.llm.tokens import SLICE_BYTES, TextEncoder
+from chartscope.llm.tokens import SLICE_BYTES, text_encoder
 
 BLOCK_IDS = 65_536
 # A chunk closes with the document that takes it to this many ids.
@@ -59,7 +59,7 @@ def from_planes(planes: list[list[bytes]]) -> np.ndarray:
 
 def _writer(tokenizer_path: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path)
+        encoder = text_encoder(tokenizer_path)
         part, chunk = TaskContext.get().partitionId(), 0
         doc_ids, doc_tokens, ids = [], [], []
 

@@ -8,6 +8,7 @@ repeat, so a task keeps the ids of those it has seen and puts texts together fro
 from __future__ import annotations
 
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -86,3 +87,9 @@ class TextEncoder:
         ends = np.concatenate([[0], np.cumsum(lengths)])
         at = np.arange(ends[-1]) + np.repeat(bounds[used] - ends[:-1], lengths)
         return np.array(self._ids)[at], ends[rows]
+
+
+@lru_cache(1)
+def text_encoder(tokenizer_path: str) -> TextEncoder:
+    """The encoder of this process, so that later tasks know the words of earlier ones."""
+    return TextEncoder(tokenizer_path)
