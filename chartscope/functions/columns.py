@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 TRACK_ID_PATTERN = r"/track/([A-Za-z0-9]*)"
 
 # A day written exactly yyyy-MM-dd, two-digit month and day.
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # A plain decimal numeral with optional sign; group 1 is its integer part.
-INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 
 # A number in decimal or exponent form (no thousands separators, no words).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -106,12 +106,12 @@ def pearson(y: str | Column, x: str | Column) -> Column:
 
     Written as Sxy / sqrt(Sxx * Syy) with try_divide, so a constant side or a single
     pair gives NULL instead of a division-by-zero error; NaN inputs give NaN.  The three
-    sums are algebraic aggregates and combine partially before any shuffle.
+    sums are algebraic aggregates and combine partially before any shuffle.  Rounding
+    cannot take the result out of [-1, 1].
     """
     yy, xx = _col(y), _col(x)
-    return F.try_divide(
-        F.regr_sxy(yy, xx), F.sqrt(F.regr_sxx(yy, xx) * F.regr_syy(yy, xx))
-    )
+    r = F.try_divide(F.regr_sxy(yy, xx), F.sqrt(F.regr_sxx(yy, xx) * F.regr_syy(yy, xx)))
+    return F.when(F.isnan(r), r).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)) + r * 0)
 
 
 def title_label(title: str | Column, n: int) -> Column:

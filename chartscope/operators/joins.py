@@ -1,17 +1,14 @@
 """Join helpers that decide broadcast by a measured size, never by hope.
 
-The small side of the study's joins (seed tracks, the seed tracks' feature rows,
-cluster labels) is bounded by the number of tracks one market charts in one year, not
-by the size of the chart history.  We still measure it: the side is cached, counted,
-and broadcast only under a row limit.
-
-Beyond the limit the join is a shuffle join, and hot keys matter: a global hit can
-hold a large share of all chart rows, which a plain hash partitioning would send to
-one task.  With adaptive execution's skew handling on (Spark's default), oversized
-partitions are split at run time and the matching side replicated.  When that is
-switched off, the join is salted instead: every large-side row gets a salt derived
-from its content, and the small side is replicated once per salt, so each hot key
-spreads over ``salts`` tasks.  Either way every row still meets every partner once.
+The small side of the study's joins (seed tracks, the seed tracks' feature rows, cluster
+labels) is bounded by the number of tracks one market charts in one year, not by the size
+of the chart history.  It is measured all the same, in rows and bytes, and broadcast only
+below both limits.  Nothing is cached: the next join reads the inputs as they are then.
+
+Beyond the limits the join is salted, for a global hit can hold a large share of all chart
+rows, which a plain hash partitioning would send to one task.  Every large-side row gets a
+salt derived from its content, and the small side is replicated once per salt, so each hot
+key spreads over ``salts`` tasks and every row still meets every partner once.
 """
 
 from __future__ import annotations
@@ -24,39 +21,30 @@ from pyspark.sql import functions as F
 # in the tens of megabytes.
 DEFAULT_BROADCAST_ROWS = 200_000
 
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
 # Ways a hot key is split when the join has to be salted.
 DEFAULT_SALTS = 16
 
 SALT = "_salt"
 
 
-def measure_side(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Cache and count a join side; True when it has at most ``max_rows`` rows.
-
-    The side is cached so the count and the join read it once (the inputs it is
-    derived from are scanned once, not twice); a lost executor recomputes the cached
-    blocks from lineage.  Like any cached DataFrame it reflects the data as first
-    read: a long-lived session whose input files change calls
-    ``spark.catalog.clearCache()`` before running again.
-    """
+def fits_broadcast(
+    small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> bool:
+    """Whether a join side is small enough, in rows and in bytes, for every executor."""
     if max_rows <= 0:
-        return small, False
-    cached = small.cache()
-    return cached, cached.count() <= max_rows
+        return False
+    width = F.lit(0)
+    for name in small.columns:
+        width = width + 8 + F.coalesce(F.octet_length(F.col(f"`{name}`").cast("string")), F.lit(0))
+    rows, size = small.agg(F.count(F.lit(1)), F.sum(width.cast("long"))).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def bounded_side(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``small`` with a broadcast hint when its measured size allows, else unchanged."""
-    side, fits = measure_side(small, max_rows)
-    return F.broadcast(side) if fits else side
-
-
-def _adaptive_skew_handling(df: DataFrame) -> bool:
-    conf = df.sparkSession.conf
-    return (
-        conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
-        and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
-    )
+    return F.broadcast(small) if fits_broadcast(small, max_rows) else small
 
 
 def salted_join(
@@ -86,13 +74,7 @@ def join_bounded(
     max_rows: int = DEFAULT_BROADCAST_ROWS,
     salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
-    """Join a large side to a side whose size is checked before it is broadcast.
-
-    Too large to broadcast: a shuffle join, salted unless adaptive skew handling is on.
-    """
-    side, fits = measure_side(small, max_rows)
-    if fits:
-        return big.join(F.broadcast(side), on, how)
-    if _adaptive_skew_handling(big) or salts <= 1:
-        return big.join(side, on, how)
-    return salted_join(big, side, on, how, salts)
+    """Join a large side to a side whose size is checked before it is broadcast; beyond, salted."""
+    if fits_broadcast(small, max_rows):
+        return big.join(F.broadcast(small), on, how)
+    return salted_join(big, small, on, how, salts) if salts > 1 else big.join(small, on, how)

@@ -207,9 +207,8 @@ def run_chart_study(
 ) -> DataFrame:
     """The whole study from raw inputs to report tables, every output under ``out_dir``.
 
-    Each step starts only after the steps it reads have committed; steps that read
-    none of each other's outputs (the month split, the four results, the clustering)
-    run as concurrent jobs.  Any failure stops the run.  Starting again recomputes and overwrites each output, so
+    The month split comes first, then the cohort; the four results and the clustering read
+    only the cohort and run as concurrent jobs before the reports.  Any failure stops the run.  Starting again recomputes and overwrites each output, so
     an interrupted run followed by a restart ends with the outputs of a clean run.
     """
     months_dir = _join(out_dir, "months")
@@ -218,16 +217,13 @@ def run_chart_study(
     clustering_dir = _join(out_dir, "clustering")
     reports_dir = _join(out_dir, "reports")
 
-    def analysis() -> None:
-        build_frame_cohort(spark, charts, features, cohort_dir, year, needle)
-        run_together(
-            lambda: run_frame_analysis(spark, cohort_dir, results_dir),
-            lambda: run_style_clustering(spark, cohort_dir, clustering_dir, k=k),
-        )
-        build_report_tables(spark, results_dir, clustering_dir, style_names, reports_dir)
-
-    # The month dataset is read by no later step, so it is written alongside the rest.
-    run_together(lambda: write_months(charts, months_dir), analysis)
+    write_months(charts, months_dir)
+    build_frame_cohort(spark, charts, features, cohort_dir, year, needle)
+    run_together(
+        lambda: run_frame_analysis(spark, cohort_dir, results_dir),
+        lambda: run_style_clustering(spark, cohort_dir, clustering_dir, k=k),
+    )
+    build_report_tables(spark, results_dir, clustering_dir, style_names, reports_dir)
 
     outputs = {
         "months": read_months(spark, months_dir).select("ym").distinct(),

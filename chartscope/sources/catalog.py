@@ -98,20 +98,17 @@ def cohort_view_sql(database: str, year: int, needle: str) -> str:
     """The catalog cohort: year rows whose URL was seen in a matching market that year,
     joined to every feature row of their track id, typed leniently."""
     y = f"{int(year):04d}"
-    track = f"regexp_extract(c.url, {_sql_str(TRACK_ID_PATTERN)}, 1)"
     feats = ", ".join(f"{_double('f.' + x)} AS {x}" for x in SQL_PROFILE_FEATURES)
     return f"""
-SELECT c.title, {_integer('c.chart_rank', 'INT')} AS rank, {_iso_day('c.chart_date')} AS date,
-       c.artist, c.url, c.region, c.chart, c.trend, {_integer('c.streams', 'BIGINT')} AS streams,
-       {track} AS track_id, {feats}
-FROM `{database}`.`{CHARTS_TABLE}` c
-JOIN `{database}`.`{FEATURES_TABLE}` f ON {track} = f.id
-WHERE c.url IN (
-    SELECT url FROM `{database}`.`{CHARTS_TABLE}`
-    WHERE contains(lower(trim(region)), {_sql_str(needle.lower())})
-      AND chart_date LIKE {_sql_str(y + '%')}
-)
-AND c.chart_date LIKE {_sql_str(y + '%')}
+WITH of_year AS (
+    SELECT *, regexp_extract(url, {_sql_str(TRACK_ID_PATTERN)}, 1) AS track_id
+    FROM `{database}`.`{CHARTS_TABLE}` WHERE startswith(chart_date, {_sql_str(y)})
+),
+seeds AS (SELECT DISTINCT url AS seed FROM of_year WHERE contains(lower(trim(region)), {_sql_str(needle.lower())})),
+cohort AS (SELECT * FROM of_year LEFT SEMI JOIN seeds ON url = seed)
+SELECT title, {_integer('chart_rank', 'INT')} AS rank, {_iso_day('chart_date')} AS date, artist, url, region, chart,
+       trend, {_integer('cohort.streams', 'BIGINT')} AS streams, track_id, {feats}
+FROM cohort JOIN `{database}`.`{FEATURES_TABLE}` f ON f.id = track_id
 """
 
 
