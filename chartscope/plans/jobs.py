@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from chartscope.operators import approx as A
 from chartscope.operators import clustering as K
 from chartscope.operators import cohort as C
+from chartscope.operators import markets
 from chartscope.operators import metrics as M
 from chartscope.operators import prepare as P
 from chartscope.operators import quality as Q
 from chartscope.operators import reports as R
 from chartscope.plans import study
 from chartscope.sources import months
+from chartscope.sources.catalog import TOP_SONGS_SQL, sql_over
 from chartscope.sources.files import spread_for_write, write_csv
 from chartscope.sources.schemas import CHART_COLUMNS
 from chartscope.sources.tables import ChartTables, read_chart_rows, read_track_features
@@ -493,3 +495,25 @@ def monthly_region_streams(spark, tables_dir, year=YEAR, needle=NEEDLE) -> DataF
 def seed_track_reach(spark, tables_dir, year=YEAR, needle=NEEDLE) -> DataFrame:
     """Reach of each cohort track across regions and days."""
     return M.seed_track_reach(frame_cohort_of(spark, tables_dir, year, needle))
+
+
+def ask_cohort_sql(spark, tables_dir, statement=TOP_SONGS_SQL, year=YEAR, needle=NEEDLE, out_dir=None) -> DataFrame:
+    """Store the frame cohort and answer any SQL statement over it; it is named ``cohort`` there."""
+    return sql_over(spark, build_frame_cohort(spark, tables_dir, year, needle, out_dir), "cohort", statement)
+
+
+# ---- markets compared -------------------------------------------------------------
+
+def market_overlap(spark, tables_dir, year=YEAR) -> DataFrame:
+    """Tracks that each pair of markets shares in the year."""
+    return markets.market_overlap(_t(spark, tables_dir).charts(), year)
+
+
+def market_arrival_lag(spark, tables_dir, year=YEAR, needle=NEEDLE) -> DataFrame:
+    """Days between the seed market's first chart day of its songs and every other market's."""
+    return markets.market_arrival_lag(_t(spark, tables_dir).charts(), year, needle)
+
+
+def track_chart_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of days of each track on each market's chart."""
+    return markets.track_chart_runs(_t(spark, tables_dir).charts())

@@ -137,3 +137,12 @@ def sql_over(spark: SparkSession, df: DataFrame, view: str, statement: str) -> D
     """
     df.createOrReplaceTempView(view)
     return spark.sql(statement)
+
+
+# Which songs topped each region's charts, and for how long; asked of a cohort named so.
+TOP_SONGS_SQL = f"""
+SELECT region, chart, track_id, min(title) AS title, count(DISTINCT date) AS days_at_top,
+       min(date) AS first_day, max(date) AS last_day
+FROM cohort WHERE date IS NOT NULL AND {_integer('rank', 'INT')} = 1
+GROUP BY region, chart, track_id
+"""
