@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartscope.llm.storage import checkpointed
@@ -32,6 +32,18 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(use, pa.bool_()))
 
 
+def spanning_forest(links: DataFrame, *order: Column) -> DataFrame:
+    """Links (u, v) that connect whatever ``links`` connect, at most one a node in each task.
+
+    Links that come first by ``order`` are preferred.
+    """
+    tasks = 1 + links.count() // LINKS_PER_TASK
+    near = links.coalesce(tasks)
+    if order:
+        near = near.sortWithinPartitions(*order)
+    return near.select("u", "v").mapInArrow(_forest, "u long, v long")
+
+
 def _point_to_least(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Replace each node's edges by edges from its neighbours to the least of them all.
 
@@ -63,8 +75,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u > v").distinct()
     )
     # A large group of copies has far more links than members; most are gone after this.
-    tasks = 1 + edges.count() // LINKS_PER_TASK
-    edges = checkpointed(edges.coalesce(tasks).mapInArrow(_forest, "u long, v long"))
+    edges = checkpointed(spanning_forest(edges))
     state = None
     while True:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
