@@ -1,6 +1,7 @@
 """Command line: run the whole study, or one named job, over a folder of raw tables.
 
     python -m chartscope study TABLES OUT [--year 2021] [--needle korea] [--k 4]
+    python -m chartscope step results TABLES OUT [--year 2021] [--needle korea] [--k 4]
     python -m chartscope job region_longevity TABLES [--year 2021] [--needle korea] [--csv OUT]
     spark-submit --py-files chartscope.zip chartscope/__main__.py study TABLES OUT
 
@@ -25,6 +26,7 @@ def _job_names() -> list[str]:
         name for name, fn in vars(jobs).items()
         if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
+        and "step" not in inspect.signature(fn).parameters
     )
 
 
@@ -33,11 +35,14 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
 
     study = sub.add_parser("study", help="run the whole study, raw tables to report tables")
-    study.add_argument("tables_dir")
-    study.add_argument("out_dir")
-    study.add_argument("--year", type=int, default=jobs.YEAR)
-    study.add_argument("--needle", default=jobs.NEEDLE)
-    study.add_argument("--k", type=int, default=4)
+    step = sub.add_parser("step", help="run one step of the study on what earlier steps stored in OUT")
+    step.add_argument("step", choices=["months", "cohort", "results", "styles", "reports"])
+    for command in (study, step):
+        command.add_argument("tables_dir")
+        command.add_argument("out_dir")
+        command.add_argument("--year", type=int, default=jobs.YEAR)
+        command.add_argument("--needle", default=jobs.NEEDLE)
+        command.add_argument("--k", type=int, default=4)
 
     one = sub.add_parser("job", help="run one named job and show or write its result")
     one.add_argument("name", choices=_job_names())
@@ -55,6 +60,9 @@ def main(argv: list[str] | None = None) -> int:
         )
         result.show(truncate=False)
         return 0
+    if args.command == "step":
+        jobs.run_study_step(spark, args.tables_dir, args.out_dir, args.step, args.year, args.needle, args.k)
+        return 0
     fn = getattr(jobs, args.name)
     params = inspect.signature(fn).parameters
     kwargs = {k: getattr(args, k) for k in ("year", "needle")

@@ -10,8 +10,10 @@ Parameters default to the study's settings: year 2021 and the market needle 'kor
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartscope.operators import approx as A
 from chartscope.operators import clustering as K
@@ -21,6 +23,7 @@ from chartscope.operators import metrics as M
 from chartscope.operators import prepare as P
 from chartscope.operators import quality as Q
 from chartscope.operators import reports as R
+from chartscope.operators.significance import region_feature_significance as compare_regions
 from chartscope.plans import study
 from chartscope.sources import months
 from chartscope.sources.catalog import TOP_SONGS_SQL, sql_over
@@ -339,6 +342,42 @@ def run_chart_study(spark, tables_dir, year=YEAR, needle=NEEDLE, k=4, out_dir=No
     )
 
 
+def run_study_step(spark, tables_dir, out_dir, step, year=YEAR, needle=NEEDLE, k=4) -> DataFrame | None:
+    """Run one named step of the study on what earlier steps stored under ``out_dir``."""
+    steps = study.study_steps(spark, _t(spark, tables_dir), out_dir, year, needle, k)
+    if step not in steps:
+        raise ValueError(f"unknown step {step!r}; the steps are {', '.join(steps)}")
+    return steps[step]()
+
+
+def study_step_by_step(spark, tables_dir, year=YEAR, needle=NEEDLE, k=4, out_dir=None) -> DataFrame:
+    """The study run one step at a time; (step, output, row_count) of all that is stored."""
+    base = _fresh(spark, "steps", out_dir)
+    for step in study.study_steps(spark, _t(spark, tables_dir), base):
+        run_study_step(spark, tables_dir, base, step, year, needle, k)
+    name = F.col("output")
+    step = F.when(name.startswith("q"), "results").when(name.startswith("r"), "reports").otherwise(name)
+    return study.stored_outputs(spark, base).select(step.alias("step"), "output", "row_count")
+
+
+def refresh_study_after_redelivery(spark, tables_dir, year=YEAR, needle=NEEDLE, k=4, out_dir=None) -> DataFrame:
+    """Store months and cohort, then bring the study up to date with the re-delivered months."""
+    t = _t(spark, tables_dir)
+    base = _fresh(spark, "refresh", out_dir)
+    months.write_months(t.charts(), f"{base}/months")
+    stored = months.months_of_year(months.read_months(spark, f"{base}/months"), year).select(*CHART_COLUMNS)
+    study.build_frame_cohort(spark, stored, t.features(), f"{base}/cohort", year, needle)
+    return study.refresh_study(spark, t.redelivery(), t.features(), t.style_names(), base, year, needle, k)
+
+
+def run_catalog_study(spark, tables_dir, year=YEAR, needle=NEEDLE, database=None, out_dir=None) -> DataFrame:
+    """The catalog study from raw tables to its four results; (output, row_count) per output."""
+    t = _t(spark, tables_dir)
+    base = _fresh(spark, "catalog-study", out_dir)
+    database = database or f"charts_{uuid.uuid4().hex[:10]}"
+    return study.run_catalog_study(spark, t.charts(), t.features(), database, base, year, needle)
+
+
 def charts_csv_round_trip(spark, tables_dir, out_dir=None) -> DataFrame:
     """Chart rows written as quoted CSV (several part files) and read back by declared schema."""
     path = _fresh(spark, "charts-csv", out_dir)
@@ -356,7 +395,7 @@ def features_csv_round_trip(spark, tables_dir, out_dir=None) -> DataFrame:
 def result_csv_reload(spark, tables_dir, year=YEAR, needle=NEEDLE, out_dir=None) -> DataFrame:
     """Region longevity written as CSV part files, read back together by position."""
     path = _fresh(spark, "q1-csv", out_dir)
-    write_csv(spread_for_write(region_longevity(spark, tables_dir, year, needle), 3), path)
+    write_csv(region_longevity(spark, tables_dir, year, needle).repartition(3), path)
     return study.read_result(spark, path, "region_longevity")
 
 
@@ -502,6 +541,11 @@ def ask_cohort_sql(spark, tables_dir, statement=TOP_SONGS_SQL, year=YEAR, needle
     return sql_over(spark, build_frame_cohort(spark, tables_dir, year, needle, out_dir), "cohort", statement)
 
 
+def region_feature_significance(spark, tables_dir, year=YEAR, needle=NEEDLE) -> DataFrame:
+    """Whether regions truly differ in danceability, energy and tempo, by analysis of variance."""
+    return compare_regions(frame_cohort_of(spark, tables_dir, year, needle))
+
+
 # ---- markets compared -------------------------------------------------------------
 
 def market_overlap(spark, tables_dir, year=YEAR) -> DataFrame:

@@ -22,8 +22,9 @@ from chartscope.operators import metrics as M
 from chartscope.operators import reports as R
 from chartscope.sources import catalog
 from chartscope.sources.files import read_csv_by_position, read_csv_rows, write_csv, write_parquet
-from chartscope.sources.months import read_months, write_months
-from chartscope.sources.schemas import RESULT_SCHEMAS
+from chartscope.sources.months import months_of_year, read_months, write_months
+from chartscope.sources.schemas import CHART_COLUMNS, RESULT_SCHEMAS
+from chartscope.sources.tables import ChartTables
 
 RESULT_NAMES = {
     "q1": "region_longevity",
@@ -177,8 +178,8 @@ def build_report_tables(
 def run_sql_analysis(spark: SparkSession, database: str, results_dir: str) -> DataFrame:
     """Over the catalog cohort view, write the catalog profile's q1-q4 without headers.
 
-    Each result re-expands the view.  Returns (result, row_count) counted from the
-    lines written.
+    Each result re-expands the view.  Returns (result, row_count) counted from the rows
+    written; a title with a line break is still one row.
     """
     view = f"`{database}`.`{catalog.COHORT_VIEW}`"
     results = {
@@ -191,8 +192,94 @@ def run_sql_analysis(spark: SparkSession, database: str, results_dir: str) -> Da
         (lambda df=df, q=q: write_csv(df, _join(results_dir, q), header=False))
         for q, df in results.items()
     ])
-    lines = {q: spark.read.text(_join(results_dir, q)) for q in results}
-    return named_counts(spark, lines, "result")
+    written = {q: read_result(spark, _join(results_dir, q), RESULT_NAMES[q], header=False) for q in results}
+    return named_counts(spark, written, "result")
+
+
+def run_catalog_study(
+    spark: SparkSession, charts: DataFrame, features: DataFrame, database: str, out_dir: str,
+    year: int = 2021, needle: str = "korea",
+) -> DataFrame:
+    """The catalog study in one call: CSV files, external tables, cohort view, four results.
+
+    Charts are written as one folder a month, so rows without a valid date take no part.
+    Any failure stops the run.  Returns (output, row_count) of the tables, the view and
+    the results.
+    """
+    charts_dir, features_dir = _join(out_dir, "charts"), _join(out_dir, "features")
+    write_months(charts, charts_dir, fmt="csv")
+    write_csv(features, features_dir)
+    catalog.register_chart_tables(spark, database, _join(out_dir, "database"), charts_dir, features_dir)
+    tables = {name: spark.table(f"`{database}`.`{name}`") for name in (catalog.CHARTS_TABLE, catalog.FEATURES_TABLE)}
+    tables["cohort"] = spark.table(catalog.create_cohort_view(spark, database, year, needle))
+    results = run_sql_analysis(spark, database, _join(out_dir, "results"))
+    return named_counts(spark, tables, "output").unionByName(results.withColumnRenamed("result", "output"))
+
+
+def study_steps(
+    spark: SparkSession, tables: ChartTables, out_dir: str, year: int = 2021, needle: str = "korea", k: int = 4,
+) -> dict[str, Callable[[], object]]:
+    """The study's steps by name, in order; each reads what earlier ones stored under ``out_dir``.
+
+    Only ``months`` and ``cohort`` read the chart tables.  A step replaces its own outputs
+    and no others, and fails where a stored input is missing.
+    """
+    cohort_dir, results_dir = _join(out_dir, "cohort"), _join(out_dir, "results")
+    clustering_dir = _join(out_dir, "clustering")
+    return {
+        "months": lambda: write_months(tables.charts(), _join(out_dir, "months")),
+        "cohort": lambda: build_frame_cohort(spark, tables.charts(), tables.features(), cohort_dir, year, needle),
+        "results": lambda: run_frame_analysis(spark, cohort_dir, results_dir),
+        "styles": lambda: run_style_clustering(spark, cohort_dir, clustering_dir, k=k),
+        "reports": lambda: build_report_tables(
+            spark, results_dir, clustering_dir, tables.style_names(), _join(out_dir, "reports")),
+    }
+
+
+def stored_outputs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(output, row_count) of a stored study: the months, the cohort, its results and reports."""
+    outputs = {
+        "months": read_months(spark, _join(out_dir, "months")).select("ym").distinct(),
+        "cohort": read_cohort(spark, _join(out_dir, "cohort")),
+    }
+    for q, name in RESULT_NAMES.items():
+        outputs[q] = read_result(spark, _join(out_dir, "results", q), name)
+    for r in ("r1", "r2", "r3", "r4"):
+        outputs[r] = read_csv_rows(spark, _join(out_dir, "reports", r))
+    return named_counts(spark, outputs, "output")
+
+
+def _region_totals(cohort: DataFrame, prefix: str) -> DataFrame:
+    rows = cohort.groupBy("region").agg(
+        F.count(F.lit(1)).alias(f"{prefix}_rows"), F.sum("streams").alias(f"{prefix}_streams"))
+    stay = M.region_longevity(cohort).select("region", F.col("avg_chart_days").alias(f"{prefix}_chart_days"))
+    return rows.join(stay, "region", "left")
+
+
+def refresh_study(
+    spark: SparkSession, redelivery: DataFrame, features: DataFrame, style_names: DataFrame, out_dir: str,
+    year: int = 2021, needle: str = "korea", k: int = 4,
+) -> DataFrame:
+    """Replace re-delivered months of a stored study and make all that follows from them anew.
+
+    The cohort is rebuilt from the stored months, so tracks that become or stop being seed
+    tracks are followed.  Returns each region's rows, streams and mean chart stay before
+    and after.
+    """
+    months_dir, cohort_dir = _join(out_dir, "months"), _join(out_dir, "cohort")
+    results_dir, clustering_dir = _join(out_dir, "results"), _join(out_dir, "clustering")
+    before_dir = _join(out_dir, "before_refresh")
+    write_parquet(_region_totals(read_cohort(spark, cohort_dir), "old"), before_dir)
+    write_months(redelivery, months_dir)
+    charts = months_of_year(read_months(spark, months_dir), year).select(*CHART_COLUMNS)
+    build_frame_cohort(spark, charts, features, cohort_dir, year, needle)
+    run_frame_analysis(spark, cohort_dir, results_dir)
+    run_style_clustering(spark, cohort_dir, clustering_dir, k=k)
+    build_report_tables(spark, results_dir, clustering_dir, style_names, _join(out_dir, "reports"))
+    both = spark.read.parquet(before_dir).join(_region_totals(read_cohort(spark, cohort_dir), "new"), "region", "full")
+    rows = {c: F.coalesce(c, F.lit(0)) for c in ("old_rows", "new_rows")}
+    return both.withColumns(rows).select(
+        "region", "old_rows", "new_rows", "old_streams", "new_streams", "old_chart_days", "new_chart_days")
 
 
 def run_chart_study(
@@ -208,8 +295,9 @@ def run_chart_study(
     """The whole study from raw inputs to report tables, every output under ``out_dir``.
 
     The month split comes first, then the cohort; the four results and the clustering read
-    only the cohort and run as concurrent jobs before the reports.  Any failure stops the run.  Starting again recomputes and overwrites each output, so
-    an interrupted run followed by a restart ends with the outputs of a clean run.
+    only the cohort and run as concurrent jobs before the reports.  Any failure stops the
+    run.  Starting again recomputes and overwrites each output, so an interrupted run
+    followed by a restart ends with the outputs of a clean run.
     """
     months_dir = _join(out_dir, "months")
     cohort_dir = _join(out_dir, "cohort")
@@ -225,13 +313,4 @@ def run_chart_study(
     )
     build_report_tables(spark, results_dir, clustering_dir, style_names, reports_dir)
 
-    outputs = {
-        "months": read_months(spark, months_dir).select("ym").distinct(),
-        "cohort": read_cohort(spark, cohort_dir),
-    }
-    for q, name in RESULT_NAMES.items():
-        outputs[q] = read_result(spark, _join(results_dir, q), name)
-    for r in ("r1", "r2", "r3", "r4"):
-        outputs[r] = read_csv_rows(spark, _join(reports_dir, r))
-    return named_counts(spark, outputs, "output")
-
+    return stored_outputs(spark, out_dir)

@@ -57,9 +57,12 @@ def _run(writer, available_now: bool, timeout_s: float | None) -> StreamingQuery
         writer = writer.trigger(availableNow=True)
     query = writer.start()
     if available_now:
-        query.awaitTermination(timeout_s)
+        finished = query.awaitTermination(timeout_s)
         if query.exception() is not None:
             raise query.exception()
+        if timeout_s is not None and not finished:
+            query.stop()
+            raise TimeoutError(f"rows were left unread after {timeout_s} s; start again to go on")
     return query
 
 
