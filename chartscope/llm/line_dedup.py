@@ -20,11 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartscope.llm.shingles import mix, text_slices, word_hashes
+from chartscope.llm.shingles import mix, text_bytes, text_slices, word_hashes
 from chartscope.llm.storage import checkpointed
 
-# Shorter lines recur by chance and always stay.
+# Lines with fewer words and also fewer bytes, white space aside, recur by chance and always stay.
 LEAST_WORDS = 4
+LEAST_BYTES = 10
 # From this length on, one changed word leaves a line a repeat.
 LEAST_WORDS_EDITED = 8
 
@@ -50,6 +51,12 @@ class _Lines:
         self._back = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(words), _INVERSE)]))
         self._sums = np.concatenate([[np.uint64(0)], np.cumsum(words * powers[:-1])]).astype(np.uint64)
 
+    def solid_bytes(self) -> np.ndarray:
+        """Bytes of each line without its white space."""
+        data, bounds = text_bytes(self.text)
+        solid = ~((data == 32) | ((data >= 9) & (data <= 13)))
+        return np.diff(np.concatenate([[0], np.cumsum(solid)])[bounds])
+
     def run(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return (self._sums[b] - self._sums[a]) * self._back[a]
 
@@ -71,7 +78,7 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, texts in text_slices(batch.column("text")):
             lines = _Lines(texts)
             words = lines.last - lines.first
-            use = np.flatnonzero(words >= LEAST_WORDS)
+            use = np.flatnonzero((words >= LEAST_WORDS) | (lines.solid_bytes() >= LEAST_BYTES))
             a, b, n = lines.first[use], lines.last[use], words[use]
             columns = [_keyed(lines.run(a, b), n)]
             for shorter in (n, n - 1):  # the length of the shorter line of a pair
@@ -164,8 +171,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines are numbered from 0 in texts cut at line feeds; earlier means a smaller doc_id, then
     a smaller number.  Case and white space are ignored.  Lines of fewer than ``LEAST_WORDS``
-    words never count as repeats; those of ``LEAST_WORDS_EDITED`` or more also do with one word
-    changed (``edited``).  A line goes if any earlier line is within the bound, kept or not, so
+    words and ``LEAST_BYTES`` bytes never count as repeats, so a long line written without
+    spaces does; those of ``LEAST_WORDS_EDITED`` words or more also do with one word changed
+    (``edited``).  A line goes if any earlier line is within the bound, kept or not, so
     the result depends on no order of work.  Null and empty texts and rows without doc_id have
     no repeats; rows that repeat a doc_id count as one document.
     """
