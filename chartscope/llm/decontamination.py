@@ -5,6 +5,9 @@ type, everything else by lower-case words.  Template windows of documents are ha
 to those of the benchmark.  Windows that lie in line make an alignment; where it puts one
 benchmark value against two different document values, it is no re-parameterised copy but a
 chance likeness, and does not count.
+
+A question too short or too full of numbers for such windows is looked for word for word,
+with its values and operators.
 """
 
 from __future__ import annotations
@@ -22,6 +25,13 @@ LEAST_COVERAGE = 0.5
 # Benchmark windows up to this number (about 40 MB) are sent to every executor.
 BROADCAST_WINDOWS = 1_000_000
 
+# Up to this length a question without windows is looked up whole, a longer one by its beginning first.
+WHOLE_WORDS = 8
+
+# Scripts without spaces: every character counts as a word.
+_SPACELESS = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+_PLAIN_WORD = rf"[0-9]+(?:[.,][0-9]+)*|[{_SPACELESS}]|(?:(?![0-9{_SPACELESS}])[\p{{L}}\p{{M}}\p{{N}}])+|[\p{{Sm}}*/^%-]"
+
 NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"
 
 # Units of measure and money that may follow a number.
@@ -76,14 +86,54 @@ def _slots(places: Column, shift: Column) -> Column:
     return F.filter(pairs, lambda s: s.asked < "\u0004")
 
 
+def _plain_words(text: Column) -> Column:
+    """Words, numbers and operators in lower case, without other punctuation."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_PLAIN_WORD), F.lit(0))
+
+
+def _word_for_word(docs: DataFrame, benchmark: DataFrame, questions: DataFrame) -> DataFrame | None:
+    """(doc_id, item_id) of the items without windows in ``questions``, where a document holds all their words in a row.
+
+    A single word is no question.  None if every item has windows.
+    """
+    size = F.size("asked")
+    start = F.when(size <= WHOLE_WORDS, size).otherwise(F.pow(F.lit(2), F.floor(F.log2(size)))).cast("int")
+    items = checkpointed(
+        benchmark.where("item_id is not null").join(questions.select("item_id").distinct(), "item_id", "left_anti")
+        .select("item_id", _plain_words(F.col("text")).alias("asked")).where(size >= 2).distinct()
+        .select("item_id", start.alias("start"), F.xxhash64(F.slice("asked", 1, start)).alias("hash"),
+                F.array_join("asked", " ").alias("asked"))
+    )
+    starts = [r.start for r in items.select("start").distinct().collect()]  # one for each length or power of two
+    if not starts:
+        return None
+
+    def runs(words: Column, n: int) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.size(words) - n + 1, F.lit(1)))
+        return F.transform(places, lambda i: F.xxhash64(F.slice(words, i, n)))
+
+    def hashes(words: Column) -> Column:
+        return F.array_distinct(F.flatten(F.array(*(runs(words, n) for n in starts))))
+
+    texts = docs.where("doc_id is not null and text is not null")
+    found = texts.select("doc_id", F.explode(F.transform(F.array(_plain_words(F.col("text"))), hashes)[0]).alias("hash"))
+    likely = checkpointed(found.join(items, "hash").select("doc_id", "item_id", "asked").distinct())
+    words = (
+        texts.join(likely.select("doc_id").distinct(), "doc_id", "left_semi")
+        .select("doc_id", F.array_join(_plain_words(F.col("text")), " ").alias("words"))
+    )
+    held = F.concat(F.lit(" "), "words", F.lit(" ")).contains(F.concat(F.lit(" "), "asked", F.lit(" ")))
+    return likely.join(words, "doc_id").where(held).select("doc_id", "item_id").distinct()
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, coverage, reparameterised): benchmark questions found in documents.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored.
     ``coverage`` is the share of the question's windows found in consistent alignments, at
     least ``LEAST_COVERAGE``; ``reparameterised`` tells that some value differs.  Rows
-    without id and null or empty texts match nothing, nor do questions of fewer than
-    ``WINDOW_WORDS`` words.  Rows that repeat an id count as one.
+    without id and null or empty texts match nothing.  Questions without a window of enough
+    real words are found word for word only.  Rows that repeat an id count as one.
     """
     questions = checkpointed(_benchmark_windows(benchmark))
     # A benchmark of bounded size goes to every executor whole; a larger one is shuffled.
@@ -116,12 +166,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .withColumn("changed", F.exists("slots", lambda s: s.asked != s.given))
         .select("doc_id", "item_id", "item_windows", "changed", F.explode("places").alias("place"))
     )
-    return (
+    copies = (
         lines.groupBy("doc_id", "item_id").agg(
             (F.count_distinct("place") / F.first("item_windows")).alias("coverage"),
             F.max("changed").alias("reparameterised"))
         .where(F.col("coverage") >= LEAST_COVERAGE)
     )
+    whole = _word_for_word(docs, benchmark, questions)
+    if whole is None:
+        return copies
+    return copies.unionByName(whole.select("*", F.lit(1.0).alias("coverage"), F.lit(False).alias("reparameterised")))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
