@@ -14,6 +14,7 @@ from chartscope.llm.graph_search import nearest_neighbours
 from chartscope.llm.near_duplicates import near_duplicates
 from chartscope.llm.packing import pack_documents
 from chartscope.llm.pii import KINDS, personal_spans
+from chartscope.llm.secret_scan import secret_spans
 from chartscope.llm.sharding import balanced_shards
 from chartscope.llm.token_files import read_token_digests, write_token_files
 from chartscope.llm.url_filter import Rule, judge_urls
@@ -26,6 +27,9 @@ FILE_END_ID = 2
 SHARDS = 24
 NEIGHBOURS = 20
 
+# Kinds of secrets with a fixed format that result tables count.
+SECRET_KINDS = ("assign", "access", "hex")
+
 URL_RULES = [
     Rule("com", "/", "allow"),
     Rule("example.com", "/en/", "block"),
@@ -104,6 +108,15 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spans.select("doc_id", *counts, F.sha2(_listed(exact), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
 
 
+def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locate passwords, keys and tokens in all documents, with counts of the plain formats for each document."""
+    spans = secret_spans(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    plain = F.filter("secrets", lambda s: s.kind.isin(*SECRET_KINDS))
+    kinds = F.transform(plain, lambda s: s.kind)
+    counts = [F.size(F.filter(kinds, lambda own: own == kind)).cast("long").alias(f"n_{kind}") for kind in SECRET_KINDS]
+    return spans.select("doc_id", *counts, F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
+
+
 def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every twentieth embedding among all others."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
