@@ -1,14 +1,15 @@
 """Audio-style clustering of the cohort's tracks with MLlib k-means.
 
 The clustering input is one row per track (the cohort can hold hundreds of rows per
-track), so it is bounded by the number of seed tracks.  It is cached once, because
-scaling and every k-means round pass over it.  k-means in MLlib is distributed: each
-round broadcasts k centres and sums partial statistics per task.
+track), so it is bounded by the number of seed tracks.  Its few columns are stored once in
+the session's shared folder, because scaling and every k-means round pass over them; nothing
+is cached, so a later fit sees changed inputs.  k-means in MLlib is distributed: each round
+broadcasts k centres and sums partial statistics per task.
 
 Results are made repeatable: the kept row of each track is the smallest by a fixed
-column order; the input is hash-partitioned by track id into a fixed number of
-partitions and sorted within them before fitting; cluster numbers are renumbered by
-the smallest track id they contain.  k-means itself leaves numbering arbitrary.
+column order; the input is hash-partitioned by track id into a number of partitions that
+follows the number of tracks, and sorted within them before fitting; cluster numbers are
+renumbered by the smallest track id they contain.  k-means itself leaves numbering arbitrary.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ from pyspark.sql import functions as F
 from chartscope.operators.joins import DEFAULT_BROADCAST_ROWS, join_bounded
 from chartscope.operators.prepare import drop_incomplete
 from chartscope.sources.schemas import STYLE_FEATURES
+from chartscope.sources.workspace import fresh_dir
 
-FIT_PARTITIONS = 8
+# Tracks that one task of a k-means round handles.
+TRACKS_PER_TASK = 100_000
 
 
 def one_row_per_track(cohort: DataFrame, features: list[str] = STYLE_FEATURES) -> DataFrame:
@@ -81,12 +84,21 @@ class StyleClusters:
         kmeans = self.model.stages[-1]
         rows = []
         for old, centre in enumerate(kmeans.clusterCenters()):
-            if old in self.renumber:
-                rows.append((self.renumber[old], *[float(v) for v in centre]))
+            rows.append((self.renumber[old], *[float(v) for v in centre]))
         schema = "cluster int, " + ", ".join(f"centre_{c} double" for c in self.features)
         return spark.createDataFrame(rows, schema).orderBy("cluster")
 
 
+def stored_tracks(cohort: DataFrame, features: list[str] = STYLE_FEATURES, partitions: int | None = None) -> tuple[DataFrame, int]:
+    """The kept row of each track with the columns that clustering needs, read from storage, and their number."""
+    spark = cohort.sparkSession
+    path = fresh_dir(spark, "style-tracks")
+    one_row_per_track(cohort, features).select("track_id", "region", "streams", *features).write.parquet(path)
+    tracks = spark.read.parquet(path)
+    rows = tracks.count()
+    return tracks.repartition(partitions or 1 + rows // TRACKS_PER_TASK, "track_id").sortWithinPartitions("track_id"), rows
+
+
 def fit_style_clusters(
     cohort: DataFrame,
     k: int = 4,
@@ -94,22 +106,22 @@ def fit_style_clusters(
     max_iter: int = 20,
     tol: float = 1e-4,
     features: list[str] = STYLE_FEATURES,
-    partitions: int = FIT_PARTITIONS,
+    partitions: int | None = None,
 ) -> StyleClusters:
     """Fit k-means on one row per cohort track, features scaled by their sample deviation.
 
     Raises ValueError when there are fewer than k tracks.
     """
-    tracks = (
-        one_row_per_track(cohort, features)
-        .repartition(partitions, "track_id")
-        .sortWithinPartitions("track_id")
-        .cache()
-    )
-    n = tracks.count()
+    tracks, n = stored_tracks(cohort, features, partitions)
     if n < k:
-        tracks.unpersist()
         raise ValueError(f"style clustering needs at least {k} tracks, the cohort has {n}")
+    return fit_stored_tracks(tracks, k, seed, max_iter, tol, features)
+
+
+def fit_stored_tracks(
+    tracks: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 20, tol: float = 1e-4, features: list[str] = STYLE_FEATURES,
+) -> StyleClusters:
+    """Fit k-means on ``tracks`` as ``stored_tracks`` gives them; there must be k or more."""
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="_raw", handleInvalid="error"),
         StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=False, withStd=True),
@@ -123,6 +135,8 @@ def fit_style_clusters(
     firsts = raw.groupBy("_cluster").agg(F.min("track_id").alias("first")).collect()
     order = sorted(firsts, key=lambda r: r["first"])
     renumber = {int(r["_cluster"]): i for i, r in enumerate(order)}
+    for empty in range(len(model.stages[-1].clusterCenters())):
+        renumber.setdefault(empty, len(renumber))
     mapping = F.create_map(*[F.lit(x) for kv in renumber.items() for x in kv])
     assigned = raw.withColumn("cluster", mapping[F.col("_cluster")].cast("int")).drop(
         "_raw", "_scaled", "_cluster"

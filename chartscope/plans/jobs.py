@@ -23,8 +23,10 @@ from chartscope.operators import metrics as M
 from chartscope.operators import prepare as P
 from chartscope.operators import quality as Q
 from chartscope.operators import reports as R
+from chartscope.operators import summaries
 from chartscope.operators.significance import region_feature_significance as compare_regions
-from chartscope.plans import study
+from chartscope.operators.style_model import compare_fits, label_tracks, save_style_model
+from chartscope.plans import publish, study
 from chartscope.sources import months
 from chartscope.sources.catalog import TOP_SONGS_SQL, sql_over
 from chartscope.sources.files import spread_for_write, write_csv
@@ -370,6 +372,26 @@ def refresh_study_after_redelivery(spark, tables_dir, year=YEAR, needle=NEEDLE,
     return study.refresh_study(spark, t.redelivery(), t.features(), t.style_names(), base, year, needle, k)
 
 
+def publish_study_runs(spark, tables_dir, year=YEAR, needle=NEEDLE, k=4, out_dir=None) -> DataFrame:
+    """Publish a study of the chart export, then one with the re-delivered months; what readers find after both."""
+    t = _t(spark, tables_dir)
+    root = _fresh(spark, "published", out_dir)
+    for run, rows in (("1", t.charts()), ("2", t.redelivery())):
+        publish.publish_study(spark, root, run, rows, t.features(), t.style_names(), year, needle, k)
+    return publish.published_sizes(spark, root).withColumn("run", F.col("run").cast("int"))
+
+
+def study_from_monthly_summaries(
+    spark, tables_dir, first="2021-01", last="2021-12", needle=NEEDLE, out_dir=None,
+) -> DataFrame:
+    """Summarise each chart month, remake those delivered again, and study a span of months from the summaries."""
+    t = _t(spark, tables_dir)
+    base = _fresh(spark, "summaries", out_dir)
+    for rows in (t.charts(), t.redelivery()):
+        study.deliver_months(spark, rows, f"{base}/months", f"{base}/summaries")
+    return summaries.study_span(spark, f"{base}/summaries", t.features(), first, last, needle)
+
+
 def run_catalog_study(spark, tables_dir, year=YEAR, needle=NEEDLE, database=None, out_dir=None) -> DataFrame:
     """The catalog study from raw tables to its four results; (output, row_count) per output."""
     t = _t(spark, tables_dir)
@@ -464,10 +486,22 @@ def cluster_stability(spark, tables_dir, year=YEAR, needle=NEEDLE, k=4, seeds=(4
     """
     cohort = frame_cohort_of(spark, tables_dir, year, needle)
     first = K.fit_style_clusters(cohort, k=k, seed=seeds[0])
-    second = K.fit_style_clusters(cohort, k=k, seed=seeds[1], partitions=K.FIT_PARTITIONS // 2 + 1)
+    second = K.fit_style_clusters(cohort, k=k, seed=seeds[1], partitions=5)
     return K.label_agreement(first.labels(), second.labels())
 
 
+def label_catalogue_styles(spark, tables_dir, year=YEAR, needle=NEEDLE, k=4, out_dir=None) -> DataFrame:
+    """Store the style model of the cohort's tracks, then label the whole feature export with it."""
+    path = f"{_fresh(spark, 'style-model', out_dir)}/model"
+    save_style_model(_clusters(spark, tables_dir, year, needle, k), path)
+    return label_tracks(_t(spark, tables_dir).features(), path)
+
+
+def compare_style_counts(spark, tables_dir, year=YEAR, needle=NEEDLE, counts=range(2, 11)) -> DataFrame:
+    """How well two to ten styles separate the cohort's tracks, to judge the choice of four."""
+    return compare_fits(frame_cohort_of(spark, tables_dir, year, needle), counts)
+
+
 # ---- report tables ----------------------------------------------------------------
 
 def report_longevity(spark, tables_dir, year=YEAR, needle=NEEDLE, n=20) -> DataFrame:

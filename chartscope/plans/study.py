@@ -20,9 +20,10 @@ from chartscope.operators import clustering as K
 from chartscope.operators import cohort as C
 from chartscope.operators import metrics as M
 from chartscope.operators import reports as R
+from chartscope.operators.summaries import store_summaries
 from chartscope.sources import catalog
 from chartscope.sources.files import read_csv_by_position, read_csv_rows, write_csv, write_parquet
-from chartscope.sources.months import months_of_year, read_months, write_months
+from chartscope.sources.months import month_rows, months_of_year, read_months, write_months
 from chartscope.sources.schemas import CHART_COLUMNS, RESULT_SCHEMAS
 from chartscope.sources.tables import ChartTables
 
@@ -133,11 +134,8 @@ def run_style_clustering(
     Returns the cluster summary read back from its files.
     """
     clusters = K.fit_style_clusters(read_cohort(spark, cohort_dir), k=k, seed=seed)
-    try:
-        write_csv(K.cluster_summary(clusters.assigned), _join(clustering_dir, "cluster_summary"))
-        write_csv(K.cluster_region_streams(clusters.assigned), _join(clustering_dir, "cluster_region"))
-    finally:
-        clusters.tracks.unpersist()
+    write_csv(K.cluster_summary(clusters.assigned), _join(clustering_dir, "cluster_summary"))
+    write_csv(K.cluster_region_streams(clusters.assigned), _join(clustering_dir, "cluster_region"))
     return read_result(spark, _join(clustering_dir, "cluster_summary"), "cluster_summary")
 
 
@@ -236,10 +234,22 @@ def study_steps(
     }
 
 
-def stored_outputs(spark: SparkSession, out_dir: str) -> DataFrame:
-    """(output, row_count) of a stored study: the months, the cohort, its results and reports."""
+def deliver_months(spark: SparkSession, charts: DataFrame, months_dir: str, summaries_dir: str) -> None:
+    """Split delivered rows into the month dataset and summarise the months that they hold, no others."""
+    held = [r.ym for r in month_rows(charts).select("ym").distinct().collect()]
+    write_months(charts, months_dir)
+    if held:
+        store_summaries(read_months(spark, months_dir).where(F.col("ym").isin(held)), summaries_dir)
+
+
+def stored_outputs(spark: SparkSession, out_dir: str, months: DataFrame | None = None) -> DataFrame:
+    """(output, row_count) of a stored study: the months, the cohort, its results and reports.
+
+    ``months`` are the study's chart rows if they do not lie in its own folder.
+    """
+    months = read_months(spark, _join(out_dir, "months")) if months is None else months
     outputs = {
-        "months": read_months(spark, _join(out_dir, "months")).select("ym").distinct(),
+        "months": months.select("ym").distinct(),
         "cohort": read_cohort(spark, _join(out_dir, "cohort")),
     }
     for q, name in RESULT_NAMES.items():

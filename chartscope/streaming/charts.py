@@ -30,7 +30,8 @@ from chartscope.operators.cohort import complete_features, typed_year_rows
 from chartscope.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_side, join_bounded
 from chartscope.operators.metrics import longevity_from_spans
 from chartscope.operators.prepare import with_month
-from chartscope.sources.months import MONTH_SCHEMA
+from chartscope.sources.month_store import arrived_dir
+from chartscope.sources.months import MONTH_SCHEMA, month_rows
 from chartscope.sources.schemas import CHART_COLUMNS, CHART_SCHEMA, COHORT_CHART_COLUMNS, COHORT_COLUMNS
 
 BATCH = "batch"
@@ -186,6 +187,21 @@ def read_streamed_months(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return spark.read.schema(MONTH_SCHEMA).parquet(dataset_dir)
 
 
+def stream_shared_months(
+    stream: DataFrame, dataset_dir: str, checkpoint_dir: str,
+    available_now: bool = True, timeout_s: float | None = None,
+) -> StreamingQuery:
+    """Append each arriving valid-dated row to a month dataset whose months may also be delivered whole.
+
+    A batch that is repeated after a crash replaces its own rows.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(month_rows(batch), arrived_dir(dataset_dir), batch_id, also=("ym",))
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
+    return _run(writer, available_now, timeout_s)
+
+
 # ---- running counts per month -----------------------------------------------------
 
 MONTH_COUNT_SCHEMA = T.StructType(

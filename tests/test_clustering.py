@@ -65,7 +65,6 @@ def test_planted_styles_are_recovered(spark):
     assert all(len(v) == 1 for v in groups.values())
     assert len({next(iter(v)) for v in groups.values()}) == 4
     assert set(labels.values()) == {0, 1, 2, 3}
-    clusters.tracks.unpersist()
 
 
 def test_each_track_is_nearest_its_own_centre(spark):
@@ -76,7 +75,6 @@ def test_each_track_is_nearest_its_own_centre(spark):
         x = [r[f"scaled_{c}"] for c in clusters.features]
         dist = {k: math.dist(x, v) for k, v in centres.items()}
         assert dist[r["cluster"]] <= min(dist.values()) + 1e-9
-    clusters.tracks.unpersist()
 
 
 def test_summary_and_totals_add_up(spark):
@@ -89,7 +87,6 @@ def test_summary_and_totals_add_up(spark):
     assert kept == clusters.tracks.agg(F.sum("streams")).first()[0]
     every = K.cluster_region_streams_all_rows(clusters.labels(), cohort).agg(F.sum("total_streams")).first()[0]
     assert every == cohort.agg(F.sum("streams")).first()[0]
-    clusters.tracks.unpersist()
 
 
 def test_scaled_features_have_unit_deviation(spark):

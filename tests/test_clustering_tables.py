@@ -19,7 +19,6 @@ def fitted(spark, small_dir):
     t = ChartTables(spark, small_dir)
     clusters = K.fit_style_clusters(C.frame_cohort(t.charts(), t.features()))
     yield clusters
-    clusters.tracks.unpersist()
 
 
 def test_scaled_features_match_brute_force(spark, small_dir):
