@@ -2,9 +2,9 @@
 
 Text becomes a template: numbers, names and units are replaced by a placeholder of their
 type, everything else by lower-case words.  Template windows of documents are hash-joined
-to those of the benchmark.  Windows that lie in line make an alignment; where it puts one
-benchmark value against two different document values, it is no re-parameterised copy but a
-chance likeness, and does not count.
+to those of the benchmark.  Windows that lie in line make an alignment.  Where it puts one
+benchmark value against different document values, only windows with the most frequent of
+these count: a long copy with one odd value is still found, a chance likeness is not.
 
 A question too short or too full of numbers for such windows is looked for word for word,
 with its values and operators.
@@ -79,13 +79,23 @@ def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
 
 
 def _slots(places: Column, shift: Column) -> Column:
-    """(asked, given) values of the question's placeholders inside the windows at ``places``."""
+    """(at, asked, given) of the question's placeholders inside the windows at ``places``."""
     covered = F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(p, p + WINDOW_WORDS - 1))))
     pairs = F.transform(covered, lambda i: F.struct(
-        F.get("item_words", i).alias("asked"), F.get("words", i + shift).alias("given")))
+        i.alias("at"), F.get("item_words", i).alias("asked"), F.get("words", i + shift).alias("given")))
     return F.filter(pairs, lambda s: s.asked < "\u0004")
 
 
+def _odd_slots(slots: Column) -> Column:
+    """Where a value stands against another one than most of its repeats do; of equally many the own value counts."""
+    weighed = F.transform(slots, lambda s: F.struct(
+        s.at.alias("at"), s.asked.alias("asked"),
+        F.struct(F.size(F.filter(slots, lambda t: (t.asked == s.asked) & (t.given == s.given))).alias("times"),
+                 (s.asked == s.given).alias("same"), s.given.alias("given")).alias("weight")))
+    odd = F.filter(weighed, lambda s: F.exists(weighed, lambda t: (t.asked == s.asked) & (t.weight > s.weight)))
+    return F.transform(odd, lambda s: s.at)
+
+
 def _plain_words(text: Column) -> Column:
     """Words, numbers and operators in lower case, without other punctuation."""
     return F.regexp_extract_all(F.lower(text), F.lit(_PLAIN_WORD), F.lit(0))
@@ -131,7 +141,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored.
     ``coverage`` is the share of the question's windows found in consistent alignments, at
-    least ``LEAST_COVERAGE``; ``reparameterised`` tells that some value differs.  Rows
+    least ``LEAST_COVERAGE``; ``reparameterised`` tells that some value in them differs.  Rows
     without id and null or empty texts match nothing.  Questions without a window of enough
     real words are found word for word only.  Rows that repeat an id count as one.
     """
@@ -162,9 +172,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     lines = (
         in_line.join(likely, ["doc_id", "item_id"]).join(side(sizes), "item_id").join(words, "doc_id")
         .withColumn("slots", _slots(F.col("places"), F.col("shift")))
-        .where(F.size(F.array_distinct("slots")) == F.size(F.array_distinct("slots.asked")))
-        .withColumn("changed", F.exists("slots", lambda s: s.asked != s.given))
-        .select("doc_id", "item_id", "item_windows", "changed", F.explode("places").alias("place"))
+        .withColumn("odd", _odd_slots(F.col("slots")))
+        .withColumn("changed", F.exists("slots", lambda s: (s.asked != s.given) & ~F.array_contains("odd", s.at)))
+        .select("doc_id", "item_id", "item_windows", "changed", "odd", F.explode("places").alias("place"))
+        .where(~F.exists("odd", lambda at: at.between(F.col("place"), F.col("place") + WINDOW_WORDS - 1)))
     )
     copies = (
         lines.groupBy("doc_id", "item_id").agg(

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartscope.llm.shingles import text_bytes, text_slices
@@ -18,8 +18,13 @@ BUCKETS = 4096
 CENTROIDS = 3
 # Labelled texts per language that the centroids are fitted on; document frequencies cover all.
 FIT_TEXTS = 500
-# A text is rejected when it is less than this share as near to its centroid as the farthest fit text.
-REJECT_SHARE = 0.5
+# A text is rejected when it is less than this share as near to its centroid as nearly all fit
+# texts with as many distinct runs of letters; the longer a text, the nearer it usually is.
+REJECT_SHARE = 0.62
+NEARLY_ALL = 0.99
+_RICHNESS = BUCKETS.bit_length() + 1
+# Fit texts of one richness that set a bound of their own.
+_LEAST_TEXTS = 10
 UNKNOWN = "und"
 
 _ROWS_AT_ONCE = 256
@@ -65,6 +70,20 @@ def _vectors(texts: pa.Array, idf: np.ndarray) -> np.ndarray:
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
+def _richness(texts: pa.Array) -> np.ndarray:
+    """The number of binary digits of each text's distinct runs."""
+    return np.frexp((gram_counts(texts) > 0).sum(axis=1))[1]
+
+
+def _bounds(near: np.ndarray, richness: np.ndarray) -> np.ndarray:
+    """For each richness, what nearly all of its texts reach; with few texts, as for poorer ones."""
+    bounds = np.zeros(_RICHNESS)
+    for r in range(1, _RICHNESS):
+        own = near[richness == r]
+        bounds[r] = np.quantile(own, 1 - NEARLY_ALL) if len(own) >= _LEAST_TEXTS else bounds[r - 1]
+    return bounds
+
+
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total, docs = np.zeros(BUCKETS, np.int64), 0
     for batch in batches:
@@ -88,9 +107,9 @@ def _fit(idf: np.ndarray):
             nearest = (own @ centres.T).argmax(axis=1)
             sums = np.stack([own[nearest == k].sum(axis=0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
             centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-        farthest = float((own @ centres.T).max(axis=1).min())
+        bounds = _bounds((own @ centres.T).max(axis=1), np.concatenate([_richness(part) for _, part in _blocks(texts)]))
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centre": [c.astype("<f4").tobytes() for c in centres],
-                             "farthest": farthest})
+                             "bounds": [bounds.tolist()] * len(centres)})
 
     return fit
 
@@ -129,7 +148,7 @@ class LanguageModel:
                         top = near.max(axis=1)
                         lang[lettered] = langs[best][lettered]
                         score[lettered] = np.clip(top, 0, 1)[lettered]
-                        rejected = ~lettered | (top < least[best])
+                        rejected = ~lettered | (top < least[best, _richness(texts)])
                     yield pa.RecordBatch.from_arrays(
                         [*rows.select(names).columns, pa.array(lang, pa.string()), pa.array(score), pa.array(rejected)],
                         [*names, "lang_pred", "score", "rejected"])
@@ -142,7 +161,7 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> LanguageModel:
     """Learn from rows with a ``doc_id``, a ``text`` and its ``lang``; rows with a null in the last two are skipped.
 
-    Document frequencies are counted over all rows.  Centroids are fitted on ``fit_texts``
+    Document frequencies are counted over all rows.  Centroids are fitted on about ``fit_texts``
     texts of each language, chosen by a hash of doc_id, so memory does not follow the input.
     """
     rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
@@ -152,15 +171,14 @@ def learn_languages(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> Language
     )
     seen = np.array([counts.get(i, 0) for i in range(BUCKETS)])
     idf = np.log((1 + counts.get(-1, 0)) / (1 + seen)).astype(np.float32) + 0.1
-    # The cut is found on hashes alone, so no more texts move than are fitted on.
-    draw = F.xxhash64("doc_id")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
-    cuts = (
-        rows.select("lang", draw.alias("place")).withColumn("number", place).where(F.col("number") <= fit_texts)
-        .groupBy("lang").agg(F.max("place").alias("cut"))  # one row a language
-    )
-    chosen = rows.withColumn("place", draw).join(F.broadcast(cuts), "lang").where("place <= cut").drop("cut", "doc_id")
-    fitted = chosen.groupBy("lang").applyInPandas(_fit(idf), "lang string, centre binary, farthest double").toPandas()
+    # Hashes are spread evenly, so a cut through their range leaves about as many texts as are
+    # fitted on, and no task has to rank a language.
+    share = F.least(F.lit(1.0), F.lit(float(fit_texts)) / F.count("*"))
+    cuts = rows.groupBy("lang").agg(share.alias("share"))  # one row a language
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_007)) / F.lit(1e9 + 7)
+    chosen = rows.withColumn("place", draw).join(F.broadcast(cuts), "lang").where("place < share").drop("share", "doc_id")
+    fitted = chosen.groupBy("lang").applyInPandas(_fit(idf), "lang string, centre binary, bounds array<double>").toPandas()
     fitted = fitted.sort_values(["lang", "centre"])
     centres = np.array([np.frombuffer(c, "<f4") for c in fitted["centre"]], np.float32).reshape(-1, BUCKETS)
-    return LanguageModel(idf, fitted["lang"].tolist(), centres, REJECT_SHARE * fitted["farthest"].to_numpy(float))
+    bounds = np.array(fitted["bounds"].tolist(), float).reshape(-1, _RICHNESS)
+    return LanguageModel(idf, fitted["lang"].tolist(), centres, REJECT_SHARE * bounds)

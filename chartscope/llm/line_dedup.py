@@ -196,9 +196,14 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines cut out of ``text``; a document left without any line goes.
 
     Other columns stay as they are, but ``n_chars``, where there is one, follows the text.
-    Documents without repeats, null and empty texts among them, are returned unchanged.
+    Documents without repeats, null and empty texts among them, are returned unchanged.  So
+    are rows that share a doc_id, for a line number does not tell which of them it means.
     """
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))  # lines of one document
+    shared = docs.groupBy("doc_id").count().where("count > 1")
+    gone = (
+        repeated_lines(docs).join(shared, "doc_id", "left_anti")
+        .groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))  # lines of one document
+    )
     lines = F.split("text", "\n", -1)
     left = F.filter(lines, lambda x, i: ~F.array_contains("_gone", i.cast("long")))
     text = F.when(F.col("_gone").isNull(), F.col("text")).when(F.size(left) > 0, F.array_join(left, "\n"))
