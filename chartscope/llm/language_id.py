@@ -64,15 +64,15 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
             yield start + at, part.slice(at, _ROWS_AT_ONCE)
 
 
-def _vectors(texts: pa.Array, idf: np.ndarray) -> np.ndarray:
+def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """Normalised TF-IDF vectors; a text without any known run is all zeros."""
-    out = np.log1p(gram_counts(texts)).astype(np.float32) * idf
+    out = np.log1p(counts, dtype=np.float32) * idf
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
-def _richness(texts: pa.Array) -> np.ndarray:
-    """The number of binary digits of each text's distinct runs."""
-    return np.frexp((gram_counts(texts) > 0).sum(axis=1))[1]
+def _richness(counts: np.ndarray) -> np.ndarray:
+    """How many binary digits the number of distinct runs of each text has."""
+    return np.frexp((counts > 0).sum(axis=1))[1]
 
 
 def _bounds(near: np.ndarray, richness: np.ndarray) -> np.ndarray:
@@ -99,7 +99,8 @@ def _fit(idf: np.ndarray):
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         texts = pa.array(rows.sort_values("place")["text"], pa.string())
-        own = np.concatenate([_vectors(part, idf) for _, part in _blocks(texts)])
+        parts = [(_vectors(counts, idf), _richness(counts)) for counts in (gram_counts(part) for _, part in _blocks(texts))]
+        own, richness = (np.concatenate(x) for x in zip(*parts, strict=True))
         centres = own.mean(axis=0, keepdims=True)
         while len(centres) < min(CENTROIDS, len(own)):
             centres = np.vstack([centres, own[(own @ centres.T).max(axis=1).argmin()]])
@@ -107,7 +108,7 @@ def _fit(idf: np.ndarray):
             nearest = (own @ centres.T).argmax(axis=1)
             sums = np.stack([own[nearest == k].sum(axis=0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
             centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-        bounds = _bounds((own @ centres.T).max(axis=1), np.concatenate([_richness(part) for _, part in _blocks(texts)]))
+        bounds = _bounds((own @ centres.T).max(axis=1), richness)
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centre": [c.astype("<f4").tobytes() for c in centres],
                              "bounds": [bounds.tolist()] * len(centres)})
 
@@ -143,12 +144,13 @@ class LanguageModel:
                     lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
                     rejected = np.ones(len(texts), bool)
                     if len(langs) and lettered.any():
-                        near = _vectors(texts, idf) @ centres.T
+                        counts = gram_counts(texts)
+                        near = _vectors(counts, idf) @ centres.T
                         best = near.argmax(axis=1)
                         top = near.max(axis=1)
                         lang[lettered] = langs[best][lettered]
                         score[lettered] = np.clip(top, 0, 1)[lettered]
-                        rejected = ~lettered | (top < least[best, _richness(texts)])
+                        rejected = ~lettered | (top < least[best, _richness(counts)])
                     yield pa.RecordBatch.from_arrays(
                         [*rows.select(names).columns, pa.array(lang, pa.string()), pa.array(score), pa.array(rejected)],
                         [*names, "lang_pred", "score", "rejected"])

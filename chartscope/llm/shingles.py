@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 # Bytes of text handled at once; bounds the memory of a task, not the length of a text.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _POSITION = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB,
