@@ -113,9 +113,20 @@ def frame_cohort(
     single join against the features of seed tracks, which is bounded by the seed count.
     """
     seeds = seed_tracks(charts, year, needle)
-    seed_features = complete_features(features).join(seeds, "track_id", "left_semi")
+    return cohort_of_seeds(charts, seed_features(features, seeds), year, max_broadcast_rows)
+
+
+def seed_features(features: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The complete feature rows of the seed tracks."""
+    return complete_features(features).join(seeds, "track_id", "left_semi")
+
+
+def cohort_of_seeds(
+    charts: DataFrame, values: DataFrame, year: int = 2021, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """The year's typed rows joined to the feature rows of the seed tracks."""
     return join_bounded(
-        typed_year_rows(charts, year), seed_features, "track_id", "inner", max_broadcast_rows
+        typed_year_rows(charts, year), values, "track_id", "inner", max_broadcast_rows
     ).select(*COHORT_COLUMNS)
 
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chartscope.plans import study
+from chartscope.sources.files import read_if_stored
 from chartscope.sources.month_store import State, deliver_months, read_shared_months
 from chartscope.sources.months import months_of_year
 from chartscope.sources.schemas import CHART_COLUMNS
@@ -24,13 +24,7 @@ _RECORD = "run string, version int, batch bigint, place int"
 
 def published_runs(spark: SparkSession, root: str) -> list[Row]:
     """(run, version, batch, place) of each published run, the current one last."""
-    try:
-        records = spark.read.schema(_RECORD).parquet(f"{root}/published")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-    return sorted(records.collect(), key=lambda r: r.place)
+    return sorted(read_if_stored(spark, f"{root}/published", _RECORD).collect(), key=lambda r: r.place)
 
 
 def run_dir(root: str, run: str) -> str:

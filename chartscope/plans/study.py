@@ -22,10 +22,11 @@ from chartscope.operators import metrics as M
 from chartscope.operators import reports as R
 from chartscope.operators.summaries import store_summaries
 from chartscope.sources import catalog
-from chartscope.sources.files import read_csv_by_position, read_csv_rows, write_csv, write_parquet
+from chartscope.sources.files import read_csv_by_position, read_csv_rows, read_if_stored, write_csv, write_parquet
 from chartscope.sources.months import month_rows, months_of_year, read_months, write_months
 from chartscope.sources.schemas import CHART_COLUMNS, RESULT_SCHEMAS
 from chartscope.sources.tables import ChartTables
+from chartscope.sources.workspace import fresh_dir
 
 RESULT_NAMES = {
     "q1": "region_longevity",
@@ -79,12 +80,16 @@ def build_frame_cohort(
 ) -> CohortBuild:
     """Store the frame cohort as Parquet (replacing any earlier one) and report its sizes.
 
-    The row count is observed while writing, so the cohort is computed once.
+    The seed tracks and their features are stored first, so that counting, measuring and
+    joining them do not read the charts again.  The row count is observed while writing.
     """
-    seeds = C.seed_tracks(charts, year, needle)
+    base = fresh_dir(spark, "seeds")
+    write_parquet(C.seed_tracks(charts, year, needle), _join(base, "tracks"))
+    seeds = spark.read.parquet(_join(base, "tracks"))
     n_seeds = seeds.count()
+    write_parquet(C.seed_features(features, seeds), _join(base, "features"))
     obs = Observation("cohort")
-    cohort = C.frame_cohort(charts, features, year, needle).observe(
+    cohort = C.cohort_of_seeds(charts, spark.read.parquet(_join(base, "features")), year).observe(
         obs, F.count(F.lit(1)).alias("rows")
     )
     write_parquet(cohort, cohort_dir)
@@ -205,7 +210,7 @@ def run_catalog_study(
     the results.
     """
     charts_dir, features_dir = _join(out_dir, "charts"), _join(out_dir, "features")
-    write_months(charts, charts_dir, fmt="csv")
+    write_months(charts, charts_dir, fmt="csv", keep_others=False)
     write_csv(features, features_dir)
     catalog.register_chart_tables(spark, database, _join(out_dir, "database"), charts_dir, features_dir)
     tables = {name: spark.table(f"`{database}`.`{name}`") for name in (catalog.CHARTS_TABLE, catalog.FEATURES_TABLE)}
@@ -225,7 +230,7 @@ def study_steps(
     cohort_dir, results_dir = _join(out_dir, "cohort"), _join(out_dir, "results")
     clustering_dir = _join(out_dir, "clustering")
     return {
-        "months": lambda: write_months(tables.charts(), _join(out_dir, "months")),
+        "months": lambda: write_months(tables.charts(), _join(out_dir, "months"), keep_others=False),
         "cohort": lambda: build_frame_cohort(spark, tables.charts(), tables.features(), cohort_dir, year, needle),
         "results": lambda: run_frame_analysis(spark, cohort_dir, results_dir),
         "styles": lambda: run_style_clustering(spark, cohort_dir, clustering_dir, k=k),
@@ -266,6 +271,11 @@ def _region_totals(cohort: DataFrame, prefix: str) -> DataFrame:
     return rows.join(stay, "region", "left")
 
 
+def _record_refresh(spark: SparkSession, out_dir: str, number: int, done: bool) -> None:
+    row = spark.createDataFrame([(number, done)], "number int, done boolean").coalesce(1)
+    write_parquet(row, _join(out_dir, "refreshes"), mode="append")
+
+
 def refresh_study(
     spark: SparkSession, redelivery: DataFrame, features: DataFrame, style_names: DataFrame, out_dir: str,
     year: int = 2021, needle: str = "korea", k: int = 4,
@@ -274,18 +284,25 @@ def refresh_study(
 
     The cohort is rebuilt from the stored months, so tracks that become or stop being seed
     tracks are followed.  Returns each region's rows, streams and mean chart stay before
-    and after.
+    and after.  A refresh that stopped halfway and is started again still compares with what
+    there was before it.
     """
     months_dir, cohort_dir = _join(out_dir, "months"), _join(out_dir, "cohort")
     results_dir, clustering_dir = _join(out_dir, "results"), _join(out_dir, "clustering")
-    before_dir = _join(out_dir, "before_refresh")
-    write_parquet(_region_totals(read_cohort(spark, cohort_dir), "old"), before_dir)
+    steps = read_if_stored(spark, _join(out_dir, "refreshes"), "number int, done boolean")
+    begun, done = (steps.where(F.col("done") == ended).agg(F.max("number")).first()[0] or 0 for ended in (False, True))
+    number = begun if begun > done else begun + 1
+    before_dir = _join(out_dir, "before_refresh", str(number))
+    if number > begun:
+        write_parquet(_region_totals(read_cohort(spark, cohort_dir), "old"), before_dir)
+        _record_refresh(spark, out_dir, number, done=False)
     write_months(redelivery, months_dir)
     charts = months_of_year(read_months(spark, months_dir), year).select(*CHART_COLUMNS)
     build_frame_cohort(spark, charts, features, cohort_dir, year, needle)
     run_frame_analysis(spark, cohort_dir, results_dir)
     run_style_clustering(spark, cohort_dir, clustering_dir, k=k)
     build_report_tables(spark, results_dir, clustering_dir, style_names, _join(out_dir, "reports"))
+    _record_refresh(spark, out_dir, number, done=True)
     both = spark.read.parquet(before_dir).join(_region_totals(read_cohort(spark, cohort_dir), "new"), "region", "full")
     rows = {c: F.coalesce(c, F.lit(0)) for c in ("old_rows", "new_rows")}
     return both.withColumns(rows).select(
@@ -315,7 +332,7 @@ def run_chart_study(
     clustering_dir = _join(out_dir, "clustering")
     reports_dir = _join(out_dir, "reports")
 
-    write_months(charts, months_dir)
+    write_months(charts, months_dir, keep_others=False)
     build_frame_cohort(spark, charts, features, cohort_dir, year, needle)
     run_together(
         lambda: run_frame_analysis(spark, cohort_dir, results_dir),

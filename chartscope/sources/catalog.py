@@ -68,12 +68,21 @@ def register_chart_tables(
     spark: SparkSession, database: str, database_location: str, charts_dir: str, features_dir: str,
     multi_line: bool = True,
 ) -> None:
-    """Create the database and the external chart and feature tables, each if absent."""
+    """Create the database and the external chart and feature tables, each if absent.
+
+    Tables that exist forget the files they knew, so rewritten exports are read as they are now.
+    """
     create_database(spark, database, database_location)
     create_external_csv_table(spark, database, CHARTS_TABLE, CATALOG_CHART_COLUMNS, charts_dir,
                               multi_line)
     create_external_csv_table(spark, database, FEATURES_TABLE, FEATURE_COLUMNS, features_dir,
                               multi_line)
+    _refresh(spark, database)
+
+
+def _refresh(spark: SparkSession, database: str) -> None:
+    for table in (CHARTS_TABLE, FEATURES_TABLE):
+        spark.catalog.refreshTable(f"`{database}`.`{table}`")
 
 
 def _iso_day(c: str) -> str:

@@ -1,14 +1,18 @@
 """CSV and Parquet sinks, and readers of written results.
 
 CSV output quotes every field that holds a separator, a quote, a line break or an
-outer space, doubles inner quotes, and keeps leading and trailing spaces (Spark's
-CSV writer trims them unless told not to).  Results are read back by position with a
+outer space, doubles inner quotes, and keeps leading and trailing spaces.  Spark's own CSV
+writer quotes either no outer spaces or every field, NULL included, so the lines are built from
+column expressions and written as text.  Results are read back by position with a
 declared schema, so a header's text never decides names or types.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,20 +40,41 @@ def spread_for_write(df: DataFrame, min_files: int) -> DataFrame:
     return df.repartition(min_files)
 
 
+def csv_field(column: str) -> Column:
+    """A column as the text of a CSV field: NULL is nothing, the empty text is a pair of quotes."""
+    text = F.col(f"`{column}`").cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "").when((text == "") | text.rlike(r'^\s|\s\z|[",\r\n]'), quoted).otherwise(text)
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite",
               partitions: int | None = None) -> None:
     """Write a DataFrame as quoted CSV part files, replacing earlier output.
 
     NULL is written as an empty field and the empty text as "", so a read back tells
-    them apart.  ``partitions`` optionally coalesces small results into fewer files.
+    them apart.  ``partitions`` optionally coalesces small results into fewer files.  Each file
+    with rows starts with the header line, if there is one.
     """
     out = df.coalesce(partitions) if partitions else df
-    (
-        out.write.mode(mode)
-        .options(**WRITE_CSV_OPTIONS)
-        .option("header", "true" if header else "false")
-        .csv(path)
-    )
+    line = F.concat_ws(",", *[csv_field(c) for c in df.columns])
+    if header:
+        names = ",".join('"' + c.replace('"', '""') + '"' if re.search('[",\\s]', c) else c for c in df.columns)
+        # The lower 33 bits number the rows of a partition, and a partition becomes one file.
+        first = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1)) == 0
+        line = F.concat(F.when(first, F.lit(names + "\n")).otherwise(""), line)
+    out.select(line.alias("value")).write.mode(mode).text(path)
+
+
+def read_if_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet rows under ``path``; none if nothing was stored there yet."""
+    try:
+        rows = spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    # A folder without files has no partitions, and reading would take their columns for data.
+    return rows if rows.inputFiles() else spark.createDataFrame([], schema)
 
 
 def read_csv_by_position(

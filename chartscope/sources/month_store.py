@@ -17,10 +17,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartscope.sources.files import read_if_stored
 from chartscope.sources.months import month_rows
 from chartscope.sources.schemas import CHART_COLUMNS, MONTH_COLUMNS
 
@@ -39,24 +39,12 @@ def arrived_dir(dataset_dir: str) -> str:
     return f"{dataset_dir.rstrip('/')}/arrived"
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows under ``path``; none if nothing was stored there yet."""
-    try:
-        rows = spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-    # A folder without files has no partitions, and reading would take their columns for data.
-    return rows if rows.inputFiles() else spark.createDataFrame([], schema)
-
-
 def _arrived(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return _read(spark, arrived_dir(dataset_dir), f"{_TEXT}, batch bigint, ym string")
+    return read_if_stored(spark, arrived_dir(dataset_dir), f"{_TEXT}, batch bigint, ym string")
 
 
 def _replaced(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return _read(spark, f"{dataset_dir}/replaced", "ym string, upto bigint, version int")
+    return read_if_stored(spark, f"{dataset_dir}/replaced", "ym string, upto bigint, version int")
 
 
 def current_state(spark: SparkSession, dataset_dir: str) -> State:
@@ -76,7 +64,7 @@ def deliver_months(charts: DataFrame, dataset_dir: str, state: State | None = No
     version = current_state(spark, dataset_dir).version + 1
     path = f"{dataset_dir}/delivered/version={version}"
     month_rows(charts).write.mode("overwrite").partitionBy("ym").parquet(path)
-    held = _read(spark, path, f"{_TEXT}, ym string").select("ym").distinct()
+    held = read_if_stored(spark, path, f"{_TEXT}, ym string").select("ym").distinct()
     record = held.withColumn("upto", F.lit(state.batch).cast("bigint")).coalesce(1)
     record.write.mode("overwrite").parquet(f"{dataset_dir}/replaced/version={version}")
     return State(version, state.batch)
@@ -104,5 +92,5 @@ def read_shared_months(spark: SparkSession, dataset_dir: str, state: State | Non
     if not deliveries:
         return arrived
     valid = reduce(lambda a, b: a | b, [(F.col("version") == version) & own for version, _, own in deliveries])
-    delivered = _read(spark, f"{dataset_dir}/delivered", f"{_TEXT}, version int, ym string").where(valid)
+    delivered = read_if_stored(spark, f"{dataset_dir}/delivered", f"{_TEXT}, version int, ym string").where(valid)
     return delivered.select(*MONTH_COLUMNS).union(arrived)

@@ -27,9 +27,11 @@ def month_rows(charts: DataFrame) -> DataFrame:
 
 
 def write_months(charts: DataFrame, dataset_dir: str, fmt: str = "parquet",
-                 max_records_per_file: int = 5_000_000, spread_per_month: int = 0) -> None:
+                 max_records_per_file: int = 5_000_000, spread_per_month: int = 0, keep_others: bool = True) -> None:
     """Split raw chart rows into the month dataset, replacing only the months present.
 
+    With ``keep_others`` off, ``charts`` is all there is, and other months go.
+
     Input in roughly date order needs no shuffle: each task holds one or two months.
     For input in no particular order, ``spread_per_month`` > 0 first shuffles rows by
     (month, content hash modulo that number), so each month is written by that many
@@ -42,7 +44,7 @@ def write_months(charts: DataFrame, dataset_dir: str, fmt: str = "parquet",
     writer = (
         rows
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("ym")
     )

@@ -91,7 +91,6 @@ def test_summaries_give_what_the_rows_give(spark, small_dir, scratch_dir, span):
     for rows in (t.charts(), t.redelivery(), t.redelivery()):
         study.deliver_months(spark, rows, f"{scratch_dir}/months", f"{scratch_dir}/summaries")
     found = {r.region: r for r in study_span(spark, f"{scratch_dir}/summaries", t.features(), *span).collect()}
-    # Dates of the span moved into one year's text would be needed to reuse the year filter: join by hand instead.
     rows = C.type_charts(read_months(spark, f"{scratch_dir}/months").where(F.col("ym").between(*span)), rank_type=None)
     seeds = rows.where(C.region_matches("korea")).select("track_id").distinct()
     cohort = rows.join(seeds, "track_id", "left_semi").join(C.complete_features(t.features()), "track_id").cache()
