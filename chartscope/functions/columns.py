@@ -26,6 +26,11 @@ INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 # A number in decimal or exponent form (no thousands separators, no words).
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# A bracketed list of texts, each in single or double quotes: ['A', "B's, C"].  The possessive
+# quantifiers (*+) keep the match linear and its stack flat on long lists.
+QUOTED_ITEM_PATTERN = r"""(?:'[^']*+'|"[^"]*+")"""
+QUOTED_LIST_PATTERN = rf"^ *+\[ *+(?:{QUOTED_ITEM_PATTERN}(?: *+, *+{QUOTED_ITEM_PATTERN})*+)?+ *+\] *+\z"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -117,3 +122,15 @@ def pearson(y: str | Column, x: str | Column) -> Column:
 def title_label(title: str | Column, n: int) -> Column:
     """First n characters of a title, for chart labels."""
     return F.substring(_col(title), 1, n)
+
+
+def quoted_list(text: str | Column) -> Column:
+    """The items of a bracketed list of quoted texts, in order; NULL for any other text."""
+    t = _col(text)
+    items = F.regexp_extract_all(t, F.lit(QUOTED_ITEM_PATTERN), F.lit(0))
+    return F.when(t.rlike(QUOTED_LIST_PATTERN), F.transform(items, lambda item: F.substring(item, F.lit(2), F.length(item) - 2)))
+
+
+def name_key(text: str | Column) -> Column:
+    """A title or artist text for comparison: lower-cased, no outer spaces, NULL when blank."""
+    return F.nullif(F.lower(F.trim(_col(text))), F.lit(""))

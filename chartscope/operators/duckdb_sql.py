@@ -435,3 +435,61 @@ EXPORT_NULL_CHECKS_SQL = " UNION ALL ".join(
                     ("track_features", ["id"])]
     for c in cols
 )
+
+_MARKET = "lower(trim(region))"
+
+MARKET_TRAVEL_SQL = (
+    f"WITH stays AS (SELECT {track_id()} AS track_id, {_MARKET} AS market, "
+    f"datediff('day', min({iso_day('date')}), max({iso_day('date')})) AS stay FROM chart_rows "
+    f"WHERE year({iso_day('date')}) = {YEAR} AND {_MARKET} <> 'global' AND {track_id()} <> '' GROUP BY ALL), "
+    "abroad AS (SELECT a.track_id, a.market, count(*) AS others, sum(b.stay) AS days FROM stays a "
+    "JOIN stays b ON a.track_id = b.track_id AND a.market <> b.market GROUP BY ALL) "
+    "SELECT market, count(*) AS track_count, count(others) AS travelled, avg(coalesce(others, 0)) AS avg_markets, "
+    "avg(stay) AS avg_days_home, sum(days) / sum(others) AS avg_days_abroad "
+    "FROM stays LEFT JOIN abroad USING (track_id, market) GROUP BY market"
+)
+
+CHART_COMPLETENESS_SQL = (
+    f"WITH typed AS (SELECT {_MARKET} AS market, chart, {iso_day('date')} AS day, {int_part('rank', 'INTEGER')} AS place, "
+    f"nullif({track_id()}, '') AS track FROM chart_rows WHERE {iso_day('date')} IS NOT NULL), "
+    "spans AS (SELECT market, chart, min(day) AS first, max(day) AS last FROM typed GROUP BY ALL), "
+    "days AS (SELECT market, chart, unnest(generate_series(first, last, INTERVAL 1 DAY))::DATE AS day FROM spans), "
+    "present AS (SELECT DISTINCT market, chart, day, 1 AS present FROM typed), "
+    "shared AS (SELECT market, chart, day, count(*) AS n FROM (SELECT market, chart, day, place FROM typed "
+    "WHERE place IS NOT NULL AND track IS NOT NULL GROUP BY ALL HAVING count(DISTINCT track) > 1) GROUP BY ALL), "
+    "repeated AS (SELECT market, chart, day, count(*) AS n FROM (SELECT market, chart, day, track FROM typed "
+    "WHERE place IS NOT NULL AND track IS NOT NULL GROUP BY ALL HAVING count(DISTINCT place) > 1) GROUP BY ALL) "
+    "SELECT market, chart, strftime(day, '%Y-%m') AS ym, count(*) AS days, count(*) - count(present) AS missing_days, "
+    "coalesce(sum(shared.n), 0)::BIGINT AS shared_places, coalesce(sum(repeated.n), 0)::BIGINT AS repeated_tracks "
+    "FROM days LEFT JOIN present USING (market, chart, day) LEFT JOIN shared USING (market, chart, day) "
+    "LEFT JOIN repeated USING (market, chart, day) GROUP BY ALL"
+)
+
+_QUOTED = "(''[^'']*''|\"[^\"]*\")"
+_QUOTED_LIST = f" *\\[ *({_QUOTED}( *, *{_QUOTED})*)? *\\] *"
+
+
+def listed(c: str) -> str:
+    """Items of a bracketed list of quoted texts; NULL for other text."""
+    items = f"list_transform(regexp_extract_all({c}, '{_QUOTED}'), lambda x: x[2:-2])"
+    return f"CASE WHEN regexp_full_match({c}, '{_QUOTED_LIST}') THEN {items} END"
+
+
+STAND_IN_TRACKS_SQL = (
+    f"WITH complete AS ({DROP_INCOMPLETE_FEATURES_SQL}), songs AS (SELECT {track_id()} AS track_id, "
+    "lower(trim(title)) AS title, lower(trim(artist)) AS artist FROM chart_rows "
+    f"WHERE {track_id()} <> '' AND {track_id()} NOT IN (SELECT id FROM complete)), "
+    "offered AS (SELECT DISTINCT id, lower(trim(name)) AS title, "
+    f"lower(trim(array_to_string({listed('artists')}, ', '))) AS artist FROM complete), "
+    "pairs AS (SELECT DISTINCT track_id, id FROM songs JOIN offered USING (title, artist) WHERE title <> '' AND artist <> '') "
+    "SELECT track_id, id AS substitute_id, count(*) AS row_count FROM pairs JOIN songs USING (track_id) GROUP BY ALL"
+)
+
+# The name is left out: any name listed for an artist will do.
+ARTIST_REACH_SQL = (
+    f"WITH {frame_cohort_ctes()}, plays AS (SELECT DISTINCT track_id, {CHART_9} FROM cohort WHERE {_MARKET} <> 'global'), "
+    f"credits AS (SELECT DISTINCT track_id, unnest({listed('artist_ids')}) AS artist_id FROM cohort) "
+    "SELECT artist_id, count(DISTINCT track_id) AS track_count, "
+    f"count(DISTINCT {_MARKET}) AS market_count, sum(streams)::BIGINT AS streams "
+    "FROM plays JOIN credits USING (track_id) GROUP BY artist_id"
+)

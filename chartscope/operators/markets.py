@@ -42,6 +42,27 @@ def market_overlap(charts: DataFrame, year: int = 2021) -> DataFrame:
     )
 
 
+def market_travel(charts: DataFrame, year: int = 2021) -> DataFrame:
+    """Per market: how many of its songs of the year also charted elsewhere, and for how long.
+
+    A song belongs to every market that charted it on a real day of the year; the worldwide
+    chart is no market.  A stay is the days from the first to the last date in a market.
+    Rows become one per song and market first, so what is gathered for a song is bounded by
+    the number of markets.
+    """
+    stays = (
+        market_rows(filter_year(charts, year)).where("date is not null and market != 'global'")
+        .groupBy("track_id", "market").agg(F.datediff(F.max("date"), F.min("date")).alias("home"))
+    )
+    song = Window.partitionBy("track_id")
+    songs = stays.select(
+        "market", "home", (F.count("*").over(song) - 1).alias("others"), (F.sum("home").over(song) - F.col("home")).alias("abroad"))
+    return songs.groupBy("market").agg(
+        F.count("*").alias("track_count"), F.count_if(F.col("others") > 0).alias("travelled"),
+        F.avg("others").alias("avg_markets"), F.avg("home").alias("avg_days_home"),
+        F.try_divide(F.sum("abroad"), F.sum("others")).alias("avg_days_abroad"))
+
+
 def market_arrival_lag(charts: DataFrame, year: int = 2021, needle: str = "korea") -> DataFrame:
     """Per other market: how many days after their home market the seed tracks first charted.
 

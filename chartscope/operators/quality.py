@@ -7,10 +7,11 @@ distinct value, so no group is ever collected into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartscope.functions.columns import integer_part, month_of_day, region_key, track_id_from_url
+from chartscope.operators.prepare import type_charts
 from chartscope.sources.schemas import CHART_COLUMNS, FEATURE_COLUMNS
 
 
@@ -143,3 +144,46 @@ def null_counts(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def chart_completeness(charts: DataFrame) -> DataFrame:
+    """Per market, chart and month: days without a chart, and places or tracks entered twice.
+
+    Months run from the chart's first date in the market to its last, months without any row
+    included; ``days`` counts only days within those dates.  A place is shared when its day
+    and rank go to several tracks, a track repeated when its day has it at several ranks;
+    rows without rank or track id count for neither.  Comparing the smallest value of a group
+    with its largest needs no distinct count, so repeated rows collapse before each shuffle.
+    """
+    chart = ["market", "chart"]
+    placed = F.col("rank").isNotNull() & (F.col("track_id") != "")
+    rows = type_charts(charts).where("date is not null").select(
+        region_key().alias("market"), "chart", "date", *[F.when(placed, F.col(c)).alias(c) for c in ("rank", "track_id")])
+
+    def entered_twice(key: str, value: str) -> DataFrame:
+        differs = F.count_if(F.col(key).isNotNull() & (F.col("low") < F.col("high")))
+        return (
+            rows.groupBy(*chart, "date", key).agg(F.min(value).alias("low"), F.max(value).alias("high"))
+            .groupBy(*chart, "date").agg(differs.alias("twice"))
+            .select(*chart, "date", F.lit(key).alias("key"), "twice")
+        )
+
+    def total(key: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("key") == key, F.col("twice"))), F.lit(0))
+
+    months = (
+        entered_twice("rank", "track_id").unionByName(entered_twice("track_id", "rank"))
+        .groupBy(*chart, F.trunc("date", "month").alias("month"))
+        .agg(F.count_if(F.col("key") == "rank").alias("charted"), F.min("date").alias("first"), F.max("date").alias("last"),
+             total("rank").alias("shared_places"), total("track_id").alias("repeated_tracks"))
+    )
+    whole = Window.partitionBy(*chart)
+    until = F.coalesce(F.add_months(F.lead("month").over(whole.orderBy("month")), -1), F.col("month"))
+    every = months.withColumns({"first": F.min("first").over(whole), "last": F.max("last").over(whole), "until": until}).select(
+        "*", F.explode(F.sequence("month", "until", F.expr("interval 1 month"))).alias("start"))
+    charted = F.col("start") == F.col("month")  # the others are months without any row
+    days = F.datediff(F.least(F.last_day("start"), "last"), F.greatest("start", "first")) + 1
+    return every.select(
+        *chart, F.date_format("start", "yyyy-MM").alias("ym"), days.cast("bigint").alias("days"),
+        (days - F.when(charted, F.col("charted")).otherwise(0)).cast("bigint").alias("missing_days"),
+        *[F.when(charted, F.col(c)).otherwise(0).cast("bigint").alias(c) for c in ("shared_places", "repeated_tracks")])

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartscope.operators import approx as A
+from chartscope.operators import catalogue
 from chartscope.operators import clustering as K
 from chartscope.operators import cohort as C
 from chartscope.operators import markets
@@ -29,7 +30,7 @@ from chartscope.operators.style_model import compare_fits, label_tracks, save_st
 from chartscope.plans import publish, study
 from chartscope.sources import months
 from chartscope.sources.catalog import TOP_SONGS_SQL, sql_over
-from chartscope.sources.files import spread_for_write, write_csv
+from chartscope.sources.files import spread_for_write, write_csv, write_parquet
 from chartscope.sources.schemas import CHART_COLUMNS
 from chartscope.sources.tables import ChartTables, read_chart_rows, read_track_features
 from chartscope.sources.workspace import fresh_dir
@@ -595,3 +596,40 @@ def market_arrival_lag(spark, tables_dir, year=YEAR, needle=NEEDLE) -> DataFrame
 def track_chart_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unbroken runs of days of each track on each market's chart."""
     return markets.track_chart_runs(_t(spark, tables_dir).charts())
+
+
+def compare_seed_markets(spark, tables_dir, year=YEAR) -> DataFrame:
+    """How far the songs of every market travel, and how long they stay at home and abroad."""
+    return markets.market_travel(_t(spark, tables_dir).charts(), year)
+
+
+def audit_chart_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing days and double entries of every market's charts, month by month."""
+    return Q.chart_completeness(_t(spark, tables_dir).charts())
+
+
+# ---- the feature export as a catalogue --------------------------------------------
+
+def clean_feature_export(spark, tables_dir, out_dir=None) -> DataFrame:
+    """Store one complete feature row per track and every other row with its reason.
+
+    ``clean_features`` holds the result, which is read back, and ``rejected_features`` the
+    rest; both replace earlier ones in the same folder.
+    """
+    features = _t(spark, tables_dir).features()
+    base = _fresh(spark, "clean-features", out_dir)
+    write_parquet(catalogue.rejected_feature_rows(features), f"{base}/rejected_features")
+    write_parquet(P.type_features(catalogue.one_row_per_id(features)), f"{base}/clean_features")
+    return spark.read.parquet(f"{base}/clean_features")
+
+
+def recover_lost_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Other ids of the same song that can lend their features to charted tracks without any."""
+    t = _t(spark, tables_dir)
+    return catalogue.stand_in_tracks(t.charts(), t.features())
+
+
+def artist_reach(spark, tables_dir, year=YEAR, needle=NEEDLE) -> DataFrame:
+    """Tracks, markets and streams of every artist of the cohort."""
+    t = _t(spark, tables_dir)
+    return catalogue.artist_reach(t.charts(), t.features(), year, needle)
