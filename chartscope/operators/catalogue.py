@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartscope.functions.columns import name_key, quoted_list, region_key
@@ -71,8 +71,8 @@ def stand_in_tracks(charts: DataFrame, features: DataFrame) -> DataFrame:
         F.col("id").alias("substitute_id"), name_key("name").alias("title"),
         name_key(F.array_join(quoted_list("artists"), ", ")).alias("artist"),
     ).distinct()
-    pairs = songs.join(offered, ["title", "artist"]).select("track_id", "substitute_id").distinct()
-    return pairs.join(songs.groupBy("track_id").agg(F.sum("rows").alias("row_count")), "track_id")
+    counted = songs.withColumn("row_count", F.sum("rows").over(Window.partitionBy("track_id")))
+    return counted.join(offered, ["title", "artist"]).select("track_id", "substitute_id", "row_count").distinct()
 
 
 def artist_reach(charts: DataFrame, features: DataFrame, year: int = 2021, needle: str = "korea") -> DataFrame:
