@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, on robust-pruned graphs.
 
-Vectors are dealt into shards of bounded size.  In each, a directed graph grows batch by
-batch: a greedy search from fixed entry points proposes neighbours for the new vectors, and
-relaxed distance pruning keeps an edge only if no kept edge leads much nearer to its end.
+Vectors are dealt into shards that grow with their number up to a bound.  In each, a directed
+graph grows batch by batch: a greedy search from fixed entry points proposes neighbours for the
+new vectors, and relaxed distance pruning keeps an edge only if no kept edge leads much nearer
+to its end.
 Queries walk every shard's graph with a beam, and the best of all shards count.
 
 Equal vectors are one node, so copies cost nothing; each node keeps as many of its smallest
@@ -12,6 +13,7 @@ gets one more component that brings them all to the same length.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +23,11 @@ from pyspark.sql import functions as F
 
 from chartscope.llm.storage import checkpointed
 
-SHARD_NODES = 4096
+# Vectors in a shard: this many times the square root of all, so that shards and searches grow
+# with that root too, between a size worth a graph and one that a task builds in about a minute.
+SHARD_GROWTH = 32
+LEAST_SHARD = 4096
+LARGEST_SHARD = 32_768
 QUERIES_AT_ONCE = 256
 DEGREE = 32
 BEAM = 96
@@ -153,6 +159,12 @@ def _searcher(k: int):
     return search
 
 
+def shard_count(nodes: int) -> int:
+    """Shards for a number of different vectors."""
+    size = min(LARGEST_SHARD, max(LEAST_SHARD, SHARD_GROWTH * math.isqrt(nodes)))
+    return max(1, -(-nodes // size))
+
+
 def _usable(vector: Column) -> Column:
     real = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vector.isNotNull() & real & F.exists(vector, lambda x: x != 0)
@@ -176,7 +188,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
         .groupBy("vector").agg(F.collect_list("vec_id").alias("ids"))  # k + 1 at most
         .select("vector", "ids", F.size("vector").alias("dim"), F.xxhash64("vector").alias("place"))
     )
-    shards = max(1, -(-nodes.count() // SHARD_NODES))
+    shards = shard_count(nodes.count())
     index = nodes.withColumn("shard", F.pmod("place", F.lit(shards)).cast("int")).groupBy("dim", "shard").applyInPandas(
         _index, "dim int, shard int, vectors binary, points binary, edges binary, id_counts binary, ids binary")
     asked = checkpointed(ready(queries))
