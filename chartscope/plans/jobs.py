@@ -24,7 +24,7 @@ from chartscope.operators import metrics as M
 from chartscope.operators import prepare as P
 from chartscope.operators import quality as Q
 from chartscope.operators import reports as R
-from chartscope.operators import summaries
+from chartscope.operators import similarity, summaries
 from chartscope.operators.significance import region_feature_significance as compare_regions
 from chartscope.operators.style_model import compare_fits, label_tracks, save_style_model
 from chartscope.plans import publish, study
@@ -633,3 +633,9 @@ def artist_reach(spark, tables_dir, year=YEAR, needle=NEEDLE) -> DataFrame:
     """Tracks, markets and streams of every artist of the cohort."""
     t = _t(spark, tables_dir)
     return catalogue.artist_reach(t.charts(), t.features(), year, needle)
+
+
+def similar_tracks(spark, tables_dir, year=YEAR, needle=NEEDLE, k=10) -> DataFrame:
+    """The k tracks of the whole feature export that sound most like each seed track."""
+    t = _t(spark, tables_dir)
+    return similarity.similar_tracks(C.seed_tracks(t.charts(), year, needle), t.features(), k)
