@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from chartscope.operators import cohort as C
 from chartscope.operators import metrics as M
 from chartscope.operators.joins import bounded_side
@@ -67,3 +69,18 @@ def test_salted_join_keeps_every_pair_once(spark):
         assert sorted(map(tuple, joined.collect())) == plain
     finally:
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_only_hot_keys_are_split(spark, how):
+    from chartscope.operators.joins import hot_keys, salted_join
+
+    big = spark.createDataFrame([(7 if i % 2 else i, i) for i in range(400)] + [(None, 1)] * 90, "k int, v int")
+    small = spark.createDataFrame([(7, "a"), (7, "b"), (4, "c"), (999, "d"), (None, "e")], "k long, w string")
+    assert sorted(r._ways for r in hot_keys(big, ["k"], 100, 30).collect()) == [3, 7]  # 90 rows without key, 200 of key 7
+    assert [r._ways for r in hot_keys(big, ["k"], 5, 100).collect()] == [2]
+    salted = salted_join(big, small, "k", how, rows_per_salt=30)
+    plain = big.join(small, "k", how)
+    assert salted.columns == plain.columns
+    assert sorted(map(str, salted.collect())) == sorted(map(str, plain.collect()))
+    assert salted_join(big.limit(0), small, "k", how).count() == 0
