@@ -13,12 +13,14 @@
 4.  In a crowded list, where entries have more look-alikes than they are compared with, the
     most central entry stands for the list: each entry is confirmed against the centre that
     it shares most lists with, and entries without a link elect further centres.
-5.  Of the other pairs a spanning forest is confirmed on their full sets.  Only pairs at
-    documents that a refuted pair splits off can still link two groups, and are confirmed
-    next.  Links make components.
+5.  Of the other pairs a spanning forest is confirmed on their full sets.  Links make groups.
+6.  Entries that most of their lists cut off from others, or whose pairs were refuted, may
+    still link two groups.  Their sets are joined exactly: similar sets share one of their
+    rarest elements, so each entry is posted under those, and meets whatever is of another
+    group there.  No list is cut; bounds on what two sets can share leave few pairs to confirm.
 
 Two entries above the similarity bound share about 48 lists.  They are compared if they come
-near each other in one of them, or if one of them is the centre of a crowd.
+near each other in one of them; in longer lists, the last step finds them.
 """
 
 from __future__ import annotations
@@ -43,8 +45,12 @@ AHEAD = 16
 LEAST_PREFIX = 3
 # Share of the compared coordinates in which a pair must agree to be confirmed on full sets.
 LEAST_AGREEMENT = 0.6
+# Similar entries that never met were cut off in all lists they share, so in at least this many.
+LEAST_CUT = COORDINATES // 2
 # Ways each crowded list is split when its entries meet its centre.
 LIST_SALTS = 16
+# 64-bit words of the bitmap that bounds how much two sets differ.
+BITMAP_WORDS = 8
 # The eighth byte orders by set size, in steps of an eighth of the largest ratio allowed.
 _SIZE_STEPS = 8 / np.log(100 / SIMILAR_PERCENT)
 
@@ -93,8 +99,9 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs that meet in a sorted list: coordinates that agree and coordinates compared, as bits.
 
-    An entry that would have agreed with one beyond ``AHEAD`` is listed without a partner, but
-    with its list and how many entries were seen there.
+    An entry whose list goes on beyond ``AHEAD`` is listed without a partner, with the list's
+    coordinate.  If it would have agreed with the entry there, it is listed again, with its list
+    and how many entries were seen in it.
     """
     held = [np.zeros(0, np.int64)] * 3
     done = 0
@@ -108,6 +115,9 @@ def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in range(1, AHEAD + 2):
             later = np.arange(max(done, step), len(lists))
             later = later[lists[later] == lists[later - step]]
+            if step > AHEAD:
+                cut = np.concatenate([later, later - step])
+                found.append([ids[cut], None, (np.uint64(1) << (lists[cut] >> 32).astype(np.uint64)).view(np.int64), None, None])
             same = parts[later, 1:] == parts[later - step, 1:]  # little endian: byte 0 is the size
             sizes = np.abs((parts[later, 0] - parts[later - step, 0]).view(np.int8))
             good = (same.sum(axis=1) >= LEAST_PREFIX) & (sizes <= 9) & (ids[later] != ids[later - step])
@@ -133,14 +143,31 @@ def _collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The full sets, as sorted 32-bit hashes."""
+    """The full sets, as sorted 32-bit hashes, and bitmaps of them.
+
+    A bit tells whether an odd number of elements fall on it, so two bitmaps differ in no more
+    bits than their sets differ in elements.
+    """
+    bits = 64 * BITMAP_WORDS
     for batch in batches:
         for start, texts in text_slices(batch.column("text")):
             hashes, rows = shingle_hashes(texts)
-            sets = [np.unique(np.unique(hashes[a:b]) >> np.uint64(32)).astype(np.uint32).tobytes()
-                    for a, b in zip(rows[:-1], rows[1:], strict=True)]
+            sets = [np.unique(hashes[a:b] >> np.uint64(32)).astype(np.uint32) for a, b in zip(rows[:-1], rows[1:], strict=True)]
+            maps = [np.packbits(np.bincount(s % bits, minlength=bits) & 1).view(np.int64) for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(start, len(texts)), pa.array([s.tobytes() for s in sets], pa.binary()),
+                 pa.array(maps, pa.list_(pa.int64()))], ["doc_id", "hashes", "bitmap"])
+
+
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, size, element) of every element of the full sets."""
+    for batch in batches:
+        for start, sets in text_slices(batch.column("hashes")):
+            sizes = np.array([len(s.as_buffer()) // 4 for s in sets])
+            elements = np.frombuffer(b"".join(sets.to_pylist()), np.uint32).astype(np.int64)
+            rows = batch.column("row").slice(start, len(sets)).to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(start, len(texts)), pa.array(sets, pa.binary())], ["doc_id", "hashes"])
+                [pa.array(np.repeat(rows, sizes)), pa.array(np.repeat(sizes, sizes)), pa.array(elements)], ["row", "size", "element"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,18 +181,54 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _split_off(tried: DataFrame, links: DataFrame) -> DataFrame:
-    """(node, part) of the nodes that ``links`` no longer connect to most of their group in ``tried``."""
-    parts = connected_components(links).withColumnRenamed("component", "part")
-    nodes = checkpointed(
-        connected_components(tried).join(parts, "node", "left")
-        .select("node", "component", F.coalesce("part", "node").alias("part"))
+def _split_up(tried: DataFrame, groups: DataFrame) -> DataFrame:
+    """The nodes (doc_id) of whatever ``tried`` connects, where refuted pairs leave more than one group."""
+    nodes = (
+        connected_components(tried).withColumnRenamed("component", "whole").join(groups, "node", "left")
+        .select("node", "whole", F.coalesce("component", "node").alias("part"))
     )
-    largest = (
-        nodes.groupBy("component", "part").agg(F.count("*").alias("nodes"))
-        .groupBy("component").agg(F.max(F.struct("nodes", "part")).part.alias("largest"))
+    several = nodes.groupBy("whole").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most")
+    return nodes.join(several, "whole", "left_semi").select(F.col("node").alias("doc_id"))
+
+
+def _pairs_across(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """(u, v) of different groups whose sets may be similar: every pair that is, and few others.
+
+    Elements are ordered from the rarest on.  Two similar sets lack at most a quarter of the
+    larger one, so they share an element of its first quarter, with enough elements left behind it.
+    """
+    elements = sets.select("row", "hashes").mapInArrow(_elements, "row long, size long, element long")
+    counts = elements.groupBy("element").count().where("count > 1")
+    shared = (
+        elements.join(counts, "element").groupBy("row", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "element"))).alias("shared"))  # of one text
+    )
+    # Elements of one set only come first and meet nobody.
+    postings = (
+        shared.select("row", "size", (F.col("size") - F.size("shared")).alias("alone"), F.posexplode("shared").alias("at", "by"))
+        .select("row", "by.element", "size", (F.col("size") - F.col("alone") - F.col("at")).alias("left"))
+        .where(100 * F.col("left") >= SIMILAR_PERCENT * F.col("size"))
     )
-    return nodes.join(largest, "component").where("part != largest").select("node", "part")
+    members = sets.select("row", F.col("doc_id").alias("node"), "bitmap").join(groups, "node", "left")
+    members = members.withColumn("component", F.coalesce("component", "node"))
+    postings = checkpointed(postings.join(members.select("row", "node", "component"), "row"))
+    # Within a list, the members of its largest group need only meet the others.
+    lists = (
+        postings.groupBy("element", "component").count()
+        .groupBy("element").agg(F.max(F.struct("count", "component")).component.alias("main"), F.count("*").alias("groups"))
+        .where("groups > 1").select("element", "main")
+    )
+    met = postings.join(lists, "element").join(members.select("row", "bitmap"), "row")
+    one, two = met.where("component != main").alias("one"), met.alias("two")
+    both = F.col("one.size") + F.col("two.size")
+    differ = sum(F.bit_count(F.col("one.bitmap")[i].bitwiseXOR(F.col("two.bitmap")[i])) for i in range(BITMAP_WORDS))
+    similar = (
+        (F.col("one.element") == F.col("two.element")) & (F.col("one.component") != F.col("two.component"))
+        & ((F.col("two.component") == F.col("two.main")) | (F.col("one.node") < F.col("two.node")))
+        & ((100 + SIMILAR_PERCENT) * F.least("one.left", "two.left") >= SIMILAR_PERCENT * both)
+        & ((100 + SIMILAR_PERCENT) * differ <= (100 - SIMILAR_PERCENT) * both)
+    )
+    return one.join(two, similar).select(F.col("one.node").alias("u"), F.col("two.node").alias("v")).distinct()
 
 
 def _centre_links(crowded: DataFrame, confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -203,12 +266,15 @@ def linking_pairs(docs: DataFrame, entries: DataFrame) -> DataFrame:
     share = F.bit_count("agree") / F.bit_count("seen")
     seen = checkpointed(
         met.groupBy("u", "v", "list").agg(F.bit_or("agree").alias("agree"), F.bit_or("seen").alias("seen"))
-        .select("u", "v", "list", "agree", share.alias("share")).where(F.col("v").isNull() | (F.col("share") >= LEAST_AGREEMENT))
+        .select("u", "v", "list", "agree", share.alias("share"))
+        .where(F.when(F.col("v").isNotNull(), F.col("share") >= LEAST_AGREEMENT)
+               .otherwise(F.col("list").isNotNull() | (F.bit_count("agree") >= LEAST_CUT)))
     )
     candidates = seen.where("v is not null").select("u", "v", "share")
     ids = seen.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
     sets = checkpointed(
-        docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, hashes binary")
+        docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, hashes binary, bitmap array<long>")
+        .withColumn("row", F.monotonically_increasing_id())
     )
     one = sets.select(F.col("doc_id").alias("u"), F.col("hashes").alias("one"))
     two = sets.select(F.col("doc_id").alias("v"), F.col("hashes").alias("two"))
@@ -217,7 +283,7 @@ def linking_pairs(docs: DataFrame, entries: DataFrame) -> DataFrame:
         full = pairs.join(one, "u").join(two, "v").select("u", "v", "one", "two")
         return checkpointed(full.mapInArrow(_confirm, "u long, v long"))
 
-    central = _centre_links(seen.where("v is null").select("list", F.col("u").alias("node"), F.col("agree").alias("seen")), confirmed)
+    central = _centre_links(seen.where("v is null and list is not null").select("list", F.col("u").alias("node"), F.col("agree").alias("seen")), confirmed)
     groups = connected_components(central)
     tried = checkpointed(spanning_forest(candidates, F.desc("share")))
     across = (
@@ -225,15 +291,10 @@ def linking_pairs(docs: DataFrame, entries: DataFrame) -> DataFrame:
         .where("group_u is null or group_v is null or group_u != group_v").select("u", "v")
     )
     links = central.union(confirmed(across))
-    off = checkpointed(_split_off(tried.union(central), links))
-    nodes = off.select("node")
-    open_pairs = (
-        candidates.join(nodes, F.col("u") == F.col("node"), "left_semi")
-        .union(candidates.join(nodes, F.col("v") == F.col("node"), "left_semi")).select("u", "v").distinct()
-        .join(off.toDF("u", "part_u"), "u", "left").join(off.toDF("v", "part_v"), "v", "left")
-        .where("not part_u <=> part_v").select("u", "v")
-    )
-    return links.union(confirmed(open_pairs))
+    groups = connected_components(links)
+    cut_off = seen.where("v is null and list is null").select(F.col("u").alias("doc_id"))
+    unsettled = _split_up(tried.union(central), groups).union(cut_off).distinct()
+    return links.union(confirmed(_pairs_across(sets.join(unsettled, "doc_id", "left_semi"), groups)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -86,6 +86,27 @@ def test_copies_that_only_resemble_their_source_form_one_group(spark, centre):
     assert {r.component_id for r in rows} == {0}
 
 
+def test_no_link_is_lost_among_many_texts_just_below_the_bound(spark):
+    """Copies of one text with two words replaced: two of them are linked only if both places nearly agree."""
+    rng, texts, sets = random.Random(11), [], []
+    for i in range(1200):
+        words = [f"w{j}" for j in range(100)]
+        for at in rng.sample(range(100), 2):
+            words[at] = f"own{i}-{at}"
+        texts.append(" ".join(words))
+        sets.append({tuple(words[j:j + 5]) for j in range(96)})
+    least = list(range(len(texts)))
+    links = [(i, j) for i, a in enumerate(sets) for j in range(i) if 100 * len(a & sets[j]) >= 75 * len(a | sets[j])]
+    while True:
+        before = list(least)
+        for i, j in links:
+            least[i] = least[j] = min(least[i], least[j])
+        if before == least:
+            break
+    rows = {r.doc_id: r.component_id for r in near_duplicates(frame(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == least
+
+
 def test_near_duplicates_of_nothing_and_of_rows_without_id(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
     docs = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f")], "doc_id long, text string")
