@@ -47,22 +47,27 @@ def csv_field(column: str) -> Column:
     return F.when(text.isNull(), "").when((text == "") | text.rlike(r'^\s|\s\z|[",\r\n]'), quoted).otherwise(text)
 
 
+# Rows of a CSV file.  Fields may hold line breaks, so one task may have to read a file whole.
+ROWS_PER_FILE = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite",
-              partitions: int | None = None) -> None:
+              partitions: int | None = None, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a DataFrame as quoted CSV part files, replacing earlier output.
 
     NULL is written as an empty field and the empty text as "", so a read back tells
-    them apart.  ``partitions`` optionally coalesces small results into fewer files.  Each file
-    with rows starts with the header line, if there is one.
+    them apart.  ``partitions`` optionally coalesces small results into fewer files.  A
+    partition of more than ``rows_per_file`` rows becomes several files.  Each file with rows
+    starts with the header line, if there is one.
     """
     out = df.coalesce(partitions) if partitions else df
     line = F.concat_ws(",", *[csv_field(c) for c in df.columns])
     if header:
         names = ",".join('"' + c.replace('"', '""') + '"' if re.search('[",\\s]', c) else c for c in df.columns)
-        # The lower 33 bits number the rows of a partition, and a partition becomes one file.
-        first = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1)) == 0
+        # The lower 33 bits number the rows of a partition, which fill its files one after another.
+        first = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1)) % rows_per_file == 0
         line = F.concat(F.when(first, F.lit(names + "\n")).otherwise(""), line)
-    out.select(line.alias("value")).write.mode(mode).text(path)
+    out.select(line.alias("value")).write.mode(mode).option("maxRecordsPerFile", rows_per_file).text(path)
 
 
 def read_if_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:

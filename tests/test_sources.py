@@ -36,6 +36,14 @@ def test_chart_csv_round_trip_keeps_text(spark, scratch_dir):
     assert len(glob.glob(f"{path}/part-*")) >= 1
 
 
+def test_long_partitions_become_several_csv_files(spark, scratch_dir):
+    rows = spark.range(25, numPartitions=2).select(*[F.concat(F.lit(f"{c}\n"), "id").alias(c) for c in CHART_SCHEMA.names])
+    write_csv(rows, f"{scratch_dir}/csv", rows_per_file=5)
+    assert len(glob.glob(f"{scratch_dir}/csv/part-*")) == 6
+    back = read_chart_rows(spark, f"{scratch_dir}/csv", fmt="csv", multi_line=True)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_result_read_by_position_ignores_header_names(spark, scratch_dir):
     df = spark.createDataFrame(
         [("Seoul, KR", 1.0 / 3.0, 2.5, 7), (" Peru ", 12.125, 3.0, 1)],
