@@ -11,8 +11,8 @@
 3.  Collisions seen under any coordinate are merged per pair, and pairs that agree in too
     few of the coordinates compared are dropped.
 4.  In a crowded list, where entries have more look-alikes than they are compared with, the
-    most central entry stands for the list: each entry is confirmed against the centre that
-    it shares most lists with, and entries without a link elect further centres.
+    most central entry stands for the list: each entry is confirmed against the centre of its
+    longest list.
 5.  Of the other pairs a spanning forest is confirmed on their full sets.  Links make groups.
 6.  Entries that most of their lists cut off from others, or whose pairs were refuted, may
     still link two groups.  Their sets are joined exactly: similar sets share one of their
@@ -43,8 +43,9 @@ PREFIX = 7
 # How many entries ahead in a list an entry is compared with, and how many prefix bytes must agree.
 AHEAD = 16
 LEAST_PREFIX = 3
-# Share of the compared coordinates in which a pair must agree to be confirmed on full sets.
-LEAST_AGREEMENT = 0.6
+# Share of the compared coordinates in which a pair must agree to be confirmed on full sets.  Of
+# pairs at the similarity bound, fewer than one in 100,000 agree in less than half of all 64.
+LEAST_AGREEMENT = 0.5
 # Similar entries that never met were cut off in all lists they share, so in at least this many.
 LEAST_CUT = COORDINATES // 2
 # Ways each crowded list is split when its entries meet its centre.
@@ -234,25 +235,17 @@ def _pairs_across(sets: DataFrame, groups: DataFrame) -> DataFrame:
 def _centre_links(crowded: DataFrame, confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Confirmed links between the entries of crowded lists (list, node, seen) and central ones.
 
-    An entry is the more central the more entries all of its lists hold.  In each round every
-    entry is tried with one centre; the rounds end with the first one that links nobody.
+    An entry is the more central the more entries all of its lists hold.  Each is tried with the
+    most central entry of its longest list, so there are no more pairs than entries.
     """
     weight = F.sum("seen").over(Window.partitionBy("node"))
-    left = checkpointed(crowded.select("list", "node", weight.alias("weight")))
+    posted = checkpointed(crowded.select("list", "node", "seen", weight.alias("weight")))
+    centres = posted.groupBy("list").agg(F.max(F.struct("weight", "node")).node.alias("centre"))
+    longest = posted.groupBy("node").agg(F.max(F.struct("seen", "list")).list.alias("list"))
     every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(LIST_SALTS - 1).cast("long")))
-    links = None
-    while True:
-        centres = left.groupBy("list").agg(F.max(F.struct("weight", "node")).node.alias("centre"))
-        salted = left.withColumn("_salt", F.pmod(F.xxhash64("list", "node", "weight"), F.lit(LIST_SALTS)))
-        met = salted.join(centres.withColumn("_salt", every_salt), ["list", "_salt"]).where("node != centre")
-        shared = met.groupBy("node", "centre").count()
-        nearest = shared.groupBy("node").agg(F.max(F.struct("count", "centre")).centre.alias("centre"))
-        found = confirmed(nearest.select(F.col("node").alias("u"), F.col("centre").alias("v")))
-        links = found if links is None else links.union(found)
-        if found.isEmpty():
-            return links
-        linked = found.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-        left = checkpointed(left.join(linked, "node", "left_anti"))
+    salted = longest.withColumn("_salt", F.pmod(F.xxhash64("node"), F.lit(LIST_SALTS)))
+    met = salted.join(centres.withColumn("_salt", every_salt), ["list", "_salt"]).where("node != centre")
+    return confirmed(met.select(F.col("node").alias("u"), F.col("centre").alias("v")))
 
 
 def linking_pairs(docs: DataFrame, entries: DataFrame) -> DataFrame:
@@ -284,13 +277,8 @@ def linking_pairs(docs: DataFrame, entries: DataFrame) -> DataFrame:
         return checkpointed(full.mapInArrow(_confirm, "u long, v long"))
 
     central = _centre_links(seen.where("v is null and list is not null").select("list", F.col("u").alias("node"), F.col("agree").alias("seen")), confirmed)
-    groups = connected_components(central)
     tried = checkpointed(spanning_forest(candidates, F.desc("share")))
-    across = (
-        tried.join(groups.toDF("u", "group_u"), "u", "left").join(groups.toDF("v", "group_v"), "v", "left")
-        .where("group_u is null or group_v is null or group_u != group_v").select("u", "v")
-    )
-    links = central.union(confirmed(across))
+    links = central.union(confirmed(tried))
     groups = connected_components(links)
     cut_off = seen.where("v is null and list is null").select(F.col("u").alias("doc_id"))
     unsettled = _split_up(tried.union(central), groups).union(cut_off).distinct()

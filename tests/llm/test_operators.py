@@ -107,6 +107,16 @@ def test_no_link_is_lost_among_many_texts_just_below_the_bound(spark):
     assert [rows[i] for i in range(len(texts))] == least
 
 
+def test_pairs_at_the_bound_are_linked(spark):
+    """4,000 pairs of texts that share 12 of 16 shingles, so exactly 75 per cent."""
+    texts = []
+    for i in range(4000):
+        words = [f"w{i}-{j}" for j in range(20)]
+        texts += [" ".join(words[:18]), " ".join(words[:16] + words[18:])]
+    rows = near_duplicates(frame(spark, texts)).collect()
+    assert [r.doc_id for r in rows if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_near_duplicates_of_nothing_and_of_rows_without_id(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
     docs = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f")], "doc_id long, text string")
