@@ -10,6 +10,8 @@ declared schema, so a header's text never decides names or types.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +31,26 @@ WRITE_CSV_OPTIONS = {
 }
 
 
+# Folders that a task writes to at once: the months of ten years.
+OPEN_FOLDERS = 120
+
+
+@contextmanager
+def folders_side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Within it, a task writes its rows straight to their folders, instead of sorting them by folder first.
+
+    A task then holds encoded columns, not all of its rows.  Rows of folders beyond
+    ``OPEN_FOLDERS`` are still sorted.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, OPEN_FOLDERS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def spread_for_write(df: DataFrame, min_files: int) -> DataFrame:
     """Make sure a write produces at least ``min_files`` part files.
 

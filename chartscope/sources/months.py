@@ -4,9 +4,9 @@ Raw chart rows are routed to one partition per calendar month ``ym=yyyy-MM`` of
 date; rows whose date is not a real yyyy-MM-dd day are left out.  Writes use dynamic
 partition overwrite, so a run replaces exactly the months its input holds and leaves
 every other month's files untouched; rerunning with the same input gives the same
-dataset.  No shuffle is added: each task writes its rows to the months it holds
-(Spark sorts a task's rows by month before writing), so a busy month is spread over
-as many tasks as its rows came from instead of funnelling into one.
+dataset.  Neither shuffle nor sort is added: each task writes its rows straight to the
+months it holds, so a busy month is spread over as many tasks as its rows came from
+instead of funnelling into one.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartscope.operators.prepare import with_month
+from chartscope.sources.files import WRITE_CSV_OPTIONS, folders_side_by_side
 from chartscope.sources.schemas import CHART_COLUMNS, MONTH_COLUMNS, text_schema
 
 MONTH_SCHEMA: T.StructType = text_schema(MONTH_COLUMNS)
@@ -48,14 +49,12 @@ def write_months(charts: DataFrame, dataset_dir: str, fmt: str = "parquet",
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("ym")
     )
-    if fmt == "parquet":
-        writer.parquet(dataset_dir)
-    elif fmt == "csv":
-        from chartscope.sources.files import WRITE_CSV_OPTIONS
-
-        writer.options(**WRITE_CSV_OPTIONS).option("header", "true").csv(dataset_dir)
-    else:
+    if fmt == "csv":
+        writer = writer.options(**WRITE_CSV_OPTIONS).option("header", "true")
+    elif fmt != "parquet":
         raise ValueError(f"unsupported format {fmt!r}")
+    with folders_side_by_side(charts.sparkSession):
+        writer.format(fmt).save(dataset_dir)
 
 
 def read_months(spark: SparkSession, dataset_dir: str, fmt: str = "parquet") -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chartscope.operators import cohort as C
 from chartscope.operators import metrics as M
 from chartscope.operators.joins import bounded_side
+from chartscope.sources.months import read_months, write_months
 from chartscope.sources.tables import ChartTables
 
 
@@ -84,3 +86,18 @@ def test_only_hot_keys_are_split(spark, how):
     assert salted.columns == plain.columns
     assert sorted(map(str, salted.collect())) == sorted(map(str, plain.collect()))
     assert salted_join(big.limit(0), small, "k", how).count() == 0
+
+
+def test_months_are_written_without_sorting_whole_tasks(spark, small_dir, scratch_dir, monkeypatch):
+    name, save, during = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.save, []
+
+    def noted(writer, *args, **kwargs):
+        during.append(int(spark.conf.get(name)))
+        return save(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    before = spark.conf.get(name)
+    write_months(ChartTables(spark, small_dir).charts(), scratch_dir)
+    months = read_months(spark, scratch_dir).select("ym").distinct().count()
+    assert during and during[0] >= months > 1
+    assert spark.conf.get(name) == before
