@@ -31,9 +31,13 @@ def duplicate_feature_ids(features: DataFrame) -> DataFrame:
 
 
 def duplicate_chart_rows(charts: DataFrame) -> DataFrame:
-    """Distinct chart rows (exact text, NULL equal to NULL) occurring more than once."""
+    """Distinct chart rows (exact text, NULL equal to NULL) occurring more than once.
+
+    Few rows repeat, so they are dealt out before they are counted: counting where they are
+    read would hold nearly every row of a task in memory and send it on all the same.
+    """
     return (
-        charts.groupBy(*CHART_COLUMNS)
+        charts.repartition(*CHART_COLUMNS).groupBy(*CHART_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from chartscope.operators import cohort as C
 from chartscope.operators import metrics as M
 from chartscope.operators.joins import bounded_side
+from chartscope.operators.quality import duplicate_chart_rows
 from chartscope.sources.months import read_months, write_months
 from chartscope.sources.tables import ChartTables
 
@@ -101,3 +102,8 @@ def test_months_are_written_without_sorting_whole_tasks(spark, small_dir, scratc
     months = read_months(spark, scratch_dir).select("ym").distinct().count()
     assert during and during[0] >= months > 1
     assert spark.conf.get(name) == before
+
+
+def test_chart_rows_are_dealt_out_before_duplicates_are_counted(spark, small_dir):
+    plan = _plan(duplicate_chart_rows(ChartTables(spark, small_dir).charts()))
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange"):]
