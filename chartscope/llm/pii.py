@@ -49,8 +49,8 @@ _NO_ADDRESS = re.compile(r"[\s@<>\"'(),;]")
 _LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
 _CONTEXT = re.compile(r"(?i)(?:mail|contact|tel|phone|call|fax|mobile|card|visa|pay|address|ip|host)\W*\Z")
 
-# Labelled proposals the trees learn from, and those that set the threshold, of each label.
-FIT_SPANS = 5_000
+# Labelled spans that one task of the training handles.
+SPANS_PER_TASK = 100_000
 # Share of known personal spans that must score above the threshold.
 KNOWN_PASS = 0.95
 
@@ -198,22 +198,25 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "kind", "start", "end", "exact", "label", "features"])
 
 
-def _accepted(spans: DataFrame, fit_spans: int) -> DataFrame:
-    """Spans in an exact format, and proposals that the boosted trees score above the threshold."""
-    # Hashes are spread evenly: a cut through their range leaves about the wanted number of each
-    # label, and no task has to rank them.  Their parity parts the rows to fit on from those held back.
-    sizes = dict(spans.where("label is not null").groupBy("label").count().collect())
-    draw = F.pmod(F.xxhash64("doc_id", "start", "kind", "end"), F.lit(1_000_000_007))
-    share = F.when(F.col("label") == 1, 2 * fit_spans / sizes.get(1.0, 1)).otherwise(2 * fit_spans / sizes.get(0.0, 1))
-    chosen = checkpointed(
-        spans.withColumn("place", draw).where(F.col("label").isNotNull() & (F.col("place") < share * 1_000_000_007))
-        .select("place", "label", array_to_vector("features").alias("vector"))
-        .coalesce(4)
+def _accepted(spans: DataFrame) -> DataFrame:
+    """Spans in an exact format, and proposals that the boosted trees score above the threshold.
+
+    Every labelled span takes part: half of them, by their hash, train the trees, and the known
+    personal ones of the other half set the threshold.
+    """
+    known = spans.where("label is not null")
+    sizes = dict(known.groupBy("label").count().collect())
+    # Both labels weigh the same, however many spans each has.
+    weight = sum(sizes.values()) / 2 / F.when(F.col("label") == 1, sizes.get(1.0, 1)).otherwise(sizes.get(0.0, 1))
+    half = F.pmod(F.xxhash64("doc_id", "start", "kind", "end"), F.lit(1_000_000_007)) % 2
+    labelled = (
+        known.coalesce(4 + sum(sizes.values()) // SPANS_PER_TASK)
+        .select("label", weight.alias("weight"), half.alias("half"), array_to_vector("features").alias("vector"))
     )
-    fit, held = chosen.where("place % 2 = 0"), chosen.where("place % 2 = 1 and label = 1")
+    fit, held = labelled.where("half = 0"), labelled.where("half = 1 and label = 1")
     if fit.select("label").distinct().count() < 2 or held.isEmpty():
         return spans.where("exact")
-    model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=8, maxDepth=3, seed=7).fit(fit)
+    model = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxIter=8, maxDepth=3, seed=7).fit(fit)
     score = vector_to_array("probability")[1]
     threshold = model.transform(held).select(F.percentile(score, F.lit(1 - KNOWN_PASS))).first()[0]
     threshold = max(threshold, 0.5)
@@ -230,7 +233,7 @@ def _accepted(spans: DataFrame, fit_spans: int) -> DataFrame:
     return spans.where("exact").unionByName(more)
 
 
-def personal_spans(docs: DataFrame, fit_spans: int = FIT_SPANS) -> DataFrame:
+def personal_spans(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id and ``found``, an array of its spans.
 
     A span has start and end (code points, end exclusive), rank (place of its kind in
@@ -240,7 +243,7 @@ def personal_spans(docs: DataFrame, fit_spans: int = FIT_SPANS) -> DataFrame:
     """
     spans = checkpointed(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(_propose, _SPANS))
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))
-    found = _accepted(spans, fit_spans).groupBy("doc_id").agg(
+    found = _accepted(spans).groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("start", rank.alias("rank"), "end", "kind", "exact"))).alias("found"))  # of one text
     return docs.select("doc_id").join(found, "doc_id", "left").withColumn(
         "found", F.coalesce("found", F.array().cast(found.schema["found"].dataType)))

@@ -9,8 +9,9 @@ import time
 
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
-from chartscope.llm.pii import _propose, exact_spans
+from chartscope.llm.pii import _propose, exact_spans, personal_spans
 
 FORMATS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -50,3 +51,14 @@ def test_long_texts_without_breaks_take_seconds(text):
     start = time.monotonic()
     list(_propose([batch]))
     assert time.monotonic() - start < 30
+
+
+def test_trees_learn_from_every_labelled_span(spark, monkeypatch):
+    learnt = []
+    fit = GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, rows: learnt.append(rows.count()) or fit(self, rows))
+    # Made up for the test: 24,000 addresses, each beside a number that nothing calls personal.
+    lines = [" ".join(f"u{doc}x{i}@host.example is item 1234 {i % 90 + 10} 78" for i in range(600)) for doc in range(40)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert sum(len(r.found) >= 600 for r in personal_spans(docs).collect()) == 40
+    assert learnt[0] > 0.48 * 2 * 24_000
