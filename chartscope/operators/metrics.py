@@ -198,12 +198,11 @@ def yearly_region_longevity(
     charts: DataFrame, features: DataFrame, years: list[int], needle: str = "korea"
 ) -> DataFrame:
     """Region longevity of each year's own seed cohort, keyed by (year, region)."""
-    from chartscope.operators.cohort import yearly_frame_cohorts
+    from chartscope.operators.cohort import yearly_chart_spans
 
-    cohorts = yearly_frame_cohorts(charts, features, years, needle)
-    spans = track_chart_span(cohorts, ["year", "track_id", "title", "region"])
     return (
-        spans.groupBy("year", "region")
+        yearly_chart_spans(charts, features, years, needle)
+        .groupBy("year", "region")
         .agg(
             F.avg("chart_days").alias("avg_chart_days"),
             F.avg("chart_entries").alias("avg_chart_entries"),

@@ -9,6 +9,7 @@ from chartscope.operators import cohort as C
 from chartscope.operators import metrics as M
 from chartscope.operators.joins import bounded_side
 from chartscope.operators.quality import duplicate_chart_rows
+from chartscope.plans import jobs
 from chartscope.sources.months import read_months, write_months
 from chartscope.sources.tables import ChartTables
 
@@ -107,3 +108,13 @@ def test_months_are_written_without_sorting_whole_tasks(spark, small_dir, scratc
 def test_chart_rows_are_dealt_out_before_duplicates_are_counted(spark, small_dir):
     plan = _plan(duplicate_chart_rows(ChartTables(spark, small_dir).charts()))
     assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_years_are_summed_up_before_they_are_joined(spark, tiny_dir, monkeypatch):
+    from chartscope.operators import joins
+
+    expected = jobs.yearly_region_longevity(spark, tiny_dir).collect()
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *a, **k: False)
+    found = jobs.yearly_region_longevity(spark, tiny_dir)
+    assert joins.SALT not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.collect() == expected
