@@ -67,3 +67,8 @@ def test_seed_tracks_of_the_tables(spark, request, folder):
     tracks = [r.track_id for r in jobs.seed_tracks(spark, tables_dir).collect()]
     features = spark.read.parquet(f"{tables_dir}/track_features.parquet")
     check(jobs.similar_tracks(spark, tables_dir).collect(), brute_force(features, tracks, 10), 10)
+
+
+def test_blocks_are_not_broadcast(spark, tiny_dir):
+    plan = jobs.similar_tracks(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [block" in plan and "BroadcastHashJoin [block" not in plan
