@@ -30,6 +30,7 @@ from chartscope.operators.cohort import complete_features, typed_year_rows
 from chartscope.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_side, join_bounded
 from chartscope.operators.metrics import longevity_from_spans
 from chartscope.operators.prepare import with_month
+from chartscope.sources.files import folders_side_by_side
 from chartscope.sources.month_store import arrived_dir
 from chartscope.sources.months import MONTH_SCHEMA, month_rows
 from chartscope.sources.schemas import CHART_COLUMNS, CHART_SCHEMA, COHORT_CHART_COLUMNS, COHORT_COLUMNS
@@ -72,13 +73,14 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, also: tuple[str, ...]
 
     ``also`` names further partition columns below the batch, for pruning on read.
     """
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH, *also)
-        .parquet(path)
-    )
+    with folders_side_by_side(df.sparkSession):
+        (
+            df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH, *also)
+            .parquet(path)
+        )
 
 
 def _read_state(
@@ -179,7 +181,8 @@ def stream_month_split(
         .partitionBy("ym")
         .outputMode("append")
     )
-    return _run(writer, available_now, timeout_s)
+    with folders_side_by_side(stream.sparkSession):  # a stream keeps the settings that it starts with
+        return _run(writer, available_now, timeout_s)
 
 
 def read_streamed_months(spark: SparkSession, dataset_dir: str) -> DataFrame:

@@ -138,3 +138,19 @@ def test_crash_before_commit_month_split(spark, scratch_dir):
     _forget_last_commit(ck)
     S.stream_month_split(S.read_chart_stream(spark, f"{scratch_dir}/source"), f"{scratch_dir}/months", ck)
     assert S.read_streamed_months(spark, f"{scratch_dir}/months").count() == n
+
+
+def test_batches_are_written_without_sorting_them_by_month(spark, scratch_dir, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from chartscope.streaming import charts
+
+    open_folders, store = [], DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        open_folders.append(int(self._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return store(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    charts._write_batch(spark.range(5).selectExpr("id", "'2021-01' ym"), f"{scratch_dir}/batches", 0, also=("ym",))
+    assert open_folders == [120]
