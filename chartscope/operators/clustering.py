@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from chartscope.operators.joins import DEFAULT_BROADCAST_ROWS, join_bounded
 from chartscope.operators.prepare import drop_incomplete
+from chartscope.sources.files import small_reads
 from chartscope.sources.schemas import STYLE_FEATURES
 from chartscope.sources.workspace import fresh_dir
 
@@ -93,7 +94,8 @@ def stored_tracks(cohort: DataFrame, features: list[str] = STYLE_FEATURES, parti
     """The kept row of each track with the columns that clustering needs, read from storage, and their number."""
     spark = cohort.sparkSession
     path = fresh_dir(spark, "style-tracks")
-    one_row_per_track(cohort, features).select("track_id", "region", "streams", *features).write.parquet(path)
+    with small_reads(spark):  # each task sorts its part of the cohort by track
+        one_row_per_track(cohort, features).select("track_id", "region", "streams", *features).write.parquet(path)
     tracks = spark.read.parquet(path)
     rows = tracks.count()
     return tracks.repartition(partitions or 1 + rows // TRACKS_PER_TASK, "track_id").sortWithinPartitions("track_id"), rows

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,23 +34,34 @@ WRITE_CSV_OPTIONS = {
 # Folders that a task writes to at once: the months of ten years.
 OPEN_FOLDERS = 120
 
+# Bytes of stored rows that a task reads if it has to sort them; in memory they take many times that.
+SORTED_BYTES = 16 * 1024 * 1024
 
-@contextmanager
-def folders_side_by_side(spark: SparkSession) -> Iterator[None]:
-    """Within it, a task writes its rows straight to their folders, instead of sorting them by folder first.
 
-    A task then holds encoded columns, not all of its rows.  Rows of folders beyond
-    ``OPEN_FOLDERS`` are still sorted.
-    """
-    name = "spark.sql.maxConcurrentOutputFileWriters"
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
     before = spark.conf.get(name)
-    spark.conf.set(name, OPEN_FOLDERS)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.set(name, before)
 
 
+def folders_side_by_side(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within it, a task writes its rows straight to their folders, instead of sorting them by folder first.
+
+    A task then holds encoded columns, not all of its rows.  Rows of folders beyond
+    ``OPEN_FOLDERS`` are still sorted.
+    """
+    return _setting(spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FOLDERS)
+
+
+def small_reads(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within it, a task reads few stored rows, so that it can sort them in little memory."""
+    return _setting(spark, "spark.sql.files.maxPartitionBytes", SORTED_BYTES)
+
+
 def spread_for_write(df: DataFrame, min_files: int) -> DataFrame:
     """Make sure a write produces at least ``min_files`` part files.
 
@@ -69,7 +80,7 @@ def csv_field(column: str) -> Column:
     return F.when(text.isNull(), "").when((text == "") | text.rlike(r'^\s|\s\z|[",\r\n]'), quoted).otherwise(text)
 
 
-# Rows of a CSV file.  Fields may hold line breaks, so one task may have to read a file whole.
+# Rows of a file.  Fields of a CSV file may hold line breaks, so one task may have to read it whole.
 ROWS_PER_FILE = 1_000_000
 
 
@@ -136,9 +147,12 @@ def read_csv_by_position(
     return raw.select(*cols)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store a DataFrame as Parquet, replacing earlier output."""
-    df.write.mode(mode).parquet(path)
+def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Store a DataFrame as Parquet, replacing earlier output.
+
+    Files stay small enough for tasks to share out the rows of a large partition.
+    """
+    df.write.mode(mode).option("maxRecordsPerFile", rows_per_file).parquet(path)
 
 
 def read_csv_rows(spark: SparkSession, path: str, header: bool = True) -> DataFrame:

@@ -118,3 +118,14 @@ def test_years_are_summed_up_before_they_are_joined(spark, tiny_dir, monkeypatch
     found = jobs.yearly_region_longevity(spark, tiny_dir)
     assert joins.SALT not in found._jdf.queryExecution().optimizedPlan().toString()
     assert found.collect() == expected
+
+
+def test_large_partitions_are_stored_in_several_files(spark, scratch_dir):
+    from chartscope.sources.files import small_reads, write_parquet
+
+    write_parquet(spark.range(1000).coalesce(1), f"{scratch_dir}/rows", rows_per_file=100)
+    assert len(spark.read.parquet(f"{scratch_dir}/rows").inputFiles()) == 10
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with small_reads(spark):
+        assert int(spark.conf.get("spark.sql.files.maxPartitionBytes")) == 16 * 1024 * 1024
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
