@@ -85,13 +85,13 @@ ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite",
-              partitions: int | None = None, rows_per_file: int = ROWS_PER_FILE) -> None:
+              partitions: int | None = None, rows_per_file: int = ROWS_PER_FILE, compression: str | None = None) -> None:
     """Write a DataFrame as quoted CSV part files, replacing earlier output.
 
     NULL is written as an empty field and the empty text as "", so a read back tells
     them apart.  ``partitions`` optionally coalesces small results into fewer files.  A
     partition of more than ``rows_per_file`` rows becomes several files.  Each file with rows
-    starts with the header line, if there is one.
+    starts with the header line, if there is one.  ``compression`` ('gzip', say) suits large exports.
     """
     out = df.coalesce(partitions) if partitions else df
     line = F.concat_ws(",", *[csv_field(c) for c in df.columns])
@@ -100,7 +100,8 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
         # The lower 33 bits number the rows of a partition, which fill its files one after another.
         first = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1)) % rows_per_file == 0
         line = F.concat(F.when(first, F.lit(names + "\n")).otherwise(""), line)
-    out.select(line.alias("value")).write.mode(mode).option("maxRecordsPerFile", rows_per_file).text(path)
+    writer = out.select(line.alias("value")).write.mode(mode).option("maxRecordsPerFile", rows_per_file)
+    writer.text(path, compression=compression)
 
 
 def read_if_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
