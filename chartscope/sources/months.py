@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartscope.operators.prepare import with_month
-from chartscope.sources.files import WRITE_CSV_OPTIONS, folders_side_by_side
+from chartscope.sources.files import ROWS_PER_FILE, WRITE_CSV_OPTIONS, folders_side_by_side
 from chartscope.sources.schemas import CHART_COLUMNS, MONTH_COLUMNS, text_schema
 
 MONTH_SCHEMA: T.StructType = text_schema(MONTH_COLUMNS)
@@ -28,10 +28,11 @@ def month_rows(charts: DataFrame) -> DataFrame:
 
 
 def write_months(charts: DataFrame, dataset_dir: str, fmt: str = "parquet",
-                 max_records_per_file: int = 5_000_000, spread_per_month: int = 0, keep_others: bool = True) -> None:
+                 max_records_per_file: int = ROWS_PER_FILE, spread_per_month: int = 0, keep_others: bool = True) -> None:
     """Split raw chart rows into the month dataset, replacing only the months present.
 
-    With ``keep_others`` off, ``charts`` is all there is, and other months go.
+    With ``keep_others`` off, ``charts`` is all there is, and other months go.  CSV files are
+    compressed: a task has to read such a file whole anyway, as its fields may hold line breaks.
 
     Input in roughly date order needs no shuffle: each task holds one or two months.
     For input in no particular order, ``spread_per_month`` > 0 first shuffles rows by
@@ -50,7 +51,7 @@ def write_months(charts: DataFrame, dataset_dir: str, fmt: str = "parquet",
         .partitionBy("ym")
     )
     if fmt == "csv":
-        writer = writer.options(**WRITE_CSV_OPTIONS).option("header", "true")
+        writer = writer.options(**WRITE_CSV_OPTIONS).option("header", "true").option("compression", "gzip")
     elif fmt != "parquet":
         raise ValueError(f"unsupported format {fmt!r}")
     with folders_side_by_side(charts.sparkSession):

@@ -11,6 +11,7 @@ from chartscope.operators import cohort as C
 from chartscope.operators import metrics as M
 from chartscope.operators.summaries import study_span
 from chartscope.plans import publish, study
+from chartscope.sources.files import ROWS_PER_FILE
 from chartscope.sources.month_store import current_state, deliver_months, merge_months, read_shared_months
 from chartscope.sources.months import read_months, write_months
 from chartscope.sources.schemas import CHART_COLUMNS, MONTH_COLUMNS
@@ -109,3 +110,16 @@ def test_summaries_give_what_the_rows_give(spark, small_dir, scratch_dir, span):
         stay = longevity.get(region)
         assert row.track_count == (stay.track_count if stay else 0)
         assert same(row.avg_chart_days, stay and stay.avg_chart_days) and same(row.avg_chart_entries, stay and stay.avg_chart_entries)
+
+
+def crowded_month(spark):
+    """A month of slightly more rows than a file may hold, all in one task; made up for the test."""
+    columns = [F.lit("2021-01-05" if c == "date" else "x").alias(c) for c in CHART_COLUMNS]
+    return spark.range(0, ROWS_PER_FILE + 1, 1, 1).select(*columns)
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_a_crowded_month_takes_several_files(spark, scratch_dir, fmt):
+    write_months(crowded_month(spark), scratch_dir, fmt=fmt)
+    months = read_months(spark, scratch_dir, fmt=fmt)
+    assert len(months.inputFiles()) == 2 and months.count() == ROWS_PER_FILE + 1
