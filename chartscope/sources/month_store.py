@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartscope.sources.files import folders_side_by_side, read_if_stored
+from chartscope.sources.files import ROWS_PER_FILE, folders_side_by_side, read_if_stored
 from chartscope.sources.months import month_rows
 from chartscope.sources.schemas import CHART_COLUMNS, MONTH_COLUMNS
 
@@ -64,7 +64,8 @@ def deliver_months(charts: DataFrame, dataset_dir: str, state: State | None = No
     version = current_state(spark, dataset_dir).version + 1
     path = f"{dataset_dir}/delivered/version={version}"
     with folders_side_by_side(spark):
-        month_rows(charts).write.mode("overwrite").partitionBy("ym").parquet(path)
+        writer = month_rows(charts).write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.partitionBy("ym").parquet(path)
     held = read_if_stored(spark, path, f"{_TEXT}, ym string").select("ym").distinct()
     record = held.withColumn("upto", F.lit(state.batch).cast("bigint")).coalesce(1)
     record.write.mode("overwrite").parquet(f"{dataset_dir}/replaced/version={version}")

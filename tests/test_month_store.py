@@ -123,3 +123,9 @@ def test_a_crowded_month_takes_several_files(spark, scratch_dir, fmt):
     write_months(crowded_month(spark), scratch_dir, fmt=fmt)
     months = read_months(spark, scratch_dir, fmt=fmt)
     assert len(months.inputFiles()) == 2 and months.count() == ROWS_PER_FILE + 1
+
+
+def test_a_crowded_month_is_delivered_in_several_files(spark, scratch_dir):
+    deliver_months(crowded_month(spark), scratch_dir)
+    months = read_shared_months(spark, scratch_dir)
+    assert len(months.inputFiles()) == 2 and months.count() == ROWS_PER_FILE + 1
